@@ -179,3 +179,13 @@ def date_range_lines(spark: SparkSession, table, start: str, end: str) -> DataFr
     if MONTH_COLUMN in df.columns:
         cond = cond & (F.col(MONTH_COLUMN) >= F.lit(start[:7])) & (F.col(MONTH_COLUMN) <= F.lit(end[:7]))
     return df.where(cond).select(*SALES_COLUMNS)
+
+
+def sql_over_table(spark: SparkSession, table, sql: str, name: str = "transactions") -> DataFrame:
+    """Run caller SQL (chained CTEs allowed) over the stored table exposed as ``name``.
+
+    The view is session-scoped; Catalyst plans the SQL like any DataFrame,
+    so filters and projections in it still reach the Parquet scan.
+    """
+    _stored(spark, table).select(*SALES_COLUMNS).createOrReplaceTempView(name)
+    return spark.sql(sql)
