@@ -59,21 +59,21 @@ def product_revenue(lines: DataFrame) -> DataFrame:
 
 
 def _cut_points(df: DataFrame, measure: str, buckets: int | None) -> list[float]:
-    """Bucket boundaries: one pass returns the row count and a fine quantile grid."""
-    probs = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col(measure).cast("double"), probs, 10_000).alias("grid"),
-    ).first()
+    """Bucket boundaries: ``buckets - 1`` approximate quantiles of the measure.
+
+    The row count decides the bucket count first, so a table that fits one
+    bucket costs no quantile pass at all.
+    """
     if buckets is None:
-        buckets = -(-int(row["n"]) // TARGET_BUCKET_ROWS)
+        buckets = -(-df.count() // TARGET_BUCKET_ROWS)
     buckets = max(1, min(int(buckets), MAX_BUCKETS))
-    grid = row["grid"] or []
-    if buckets == 1 or not grid:
+    if buckets == 1:
         return []
-    step = MAX_BUCKETS / buckets
-    picked = [grid[min(len(grid) - 1, int(round(i * step)) - 1)] for i in range(1, buckets)]
-    return sorted({float(c) for c in picked if c is not None})
+    probs = [i / buckets for i in range(1, buckets)]
+    grid = df.agg(
+        F.percentile_approx(F.col(measure).cast("double"), probs, max(1_000, 10 * buckets)).alias("grid")
+    ).first()["grid"]
+    return sorted({float(c) for c in grid or [] if c is not None})
 
 
 def rank_by_measure(
