@@ -22,6 +22,9 @@ from ledgerlens.functions.expressions import month_text
 
 # Column the lookup layout adds for partition pruning by month; never returned.
 MONTH_COLUMN = "InvoiceMonth"
+# Rows per written file of the lookup layout, so files stay a few hundred MB
+# however few partitions the write uses.
+MAX_ROWS_PER_FILE = 4_000_000
 LAYOUT_SCHEMA = StructType(list(SALES_SCHEMA.fields) + [StructField(MONTH_COLUMN, StringType(), True)])
 
 
@@ -88,12 +91,12 @@ def replace_table(df: DataFrame, path: str, writer=None) -> None:
     spark = df.sparkSession
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(staging)
-    try:
-        staged = spark.read.parquet(staging)
-        w = writer(staged) if writer else staged.write
-        w.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    finally:
-        _remove_own(spark, staging)
+    staged = spark.read.parquet(staging)
+    w = writer(staged) if writer else staged.write
+    w.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    # Removed only after the copy succeeded: if the copy fails, the staged rows
+    # are the one complete copy of the new table and stay for a retry.
+    _remove_own(spark, staging)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -125,6 +128,7 @@ def store_lookup_layout(lines: DataFrame, path: str, files_per_month: int | None
         )
         return (
             ordered.write.partitionBy(MONTH_COLUMN)
+            .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
             .option("parquet.bloom.filter.enabled#Invoice", "true")
             .option("parquet.bloom.filter.enabled#CustomerID", "true")
             .option("parquet.bloom.filter.expected.ndv#Invoice", "100000")
