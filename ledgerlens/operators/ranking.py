@@ -4,28 +4,31 @@ A global ``rank() OVER (ORDER BY revenue DESC)`` or running sum makes Spark
 move every row into one partition.  ``rank_by_measure`` computes the same
 values with partitioned windows instead:
 
-1. sample a few revenue cut points with ``percentile_approx`` (a bounded list
-   of doubles, collected once);
-2. give each product a bucket, the number of cut points above its revenue, so
-   equal revenues always share a bucket and buckets are ordered;
-3. aggregate count and revenue per bucket; that table has at most one row per
-   cut point, so its prefix sums are cheap and it is safe to broadcast;
-4. rank and running sum are the earlier buckets' count and revenue plus the
-   window result inside the bucket, which runs one task per bucket.
-
-Cut points only balance the buckets; results are exact whatever they are.
+1. count the rows; when they fit one bucket, the windows run in one task;
+2. otherwise range-partition the rows on (measure desc, key asc) and record
+   each row's partition as its bucket, checkpointed so the assignment is
+   fixed; a group of equal measures spans as many buckets as its size needs;
+3. collect one short row per bucket (count, sum, highest and lowest measure),
+   at most ``MAX_BUCKETS`` rows, and derive on the driver each bucket's
+   earlier count and sum and how many rows of earlier buckets tie with its
+   highest measure; that table is broadcast back;
+4. rank, position and running sums are the earlier buckets' figures plus the
+   window results inside the bucket, corrected for ties across a boundary.
+
+Bucket bounds only balance the work; results are exact whatever they are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ledgerlens.plans.storage import materialize
 
 # Upper bound on the number of buckets; the broadcast bucket table never exceeds it.
 MAX_BUCKETS = 4096
-# Products per bucket the sampler aims for.
+# Rows per bucket the ranking aims for.
 TARGET_BUCKET_ROWS = 200_000
 
 
@@ -58,22 +61,60 @@ def product_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
-def _cut_points(df: DataFrame, measure: str, buckets: int | None) -> list[float]:
-    """Bucket boundaries: ``buckets - 1`` approximate quantiles of the measure.
-
-    The row count decides the bucket count first, so a table that fits one
-    bucket costs no quantile pass at all.
-    """
-    if buckets is None:
-        buckets = -(-df.count() // TARGET_BUCKET_ROWS)
-    buckets = max(1, min(int(buckets), MAX_BUCKETS))
-    if buckets == 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    grid = df.agg(
-        F.percentile_approx(F.col(measure).cast("double"), probs, max(1_000, 10 * buckets)).alias("grid")
-    ).first()["grid"]
-    return sorted({float(c) for c in grid or [] if c is not None})
+def _range_buckets(df: DataFrame, measure: str, key: str, buckets: int, sum_type) -> DataFrame:
+    """Rows with ``_bucket`` and their bucket's earlier count, sum and boundary ties."""
+    m = F.col(measure)
+    spark = df.sparkSession
+    parted = materialize(
+        df.repartitionByRange(buckets, m.desc(), F.col(key).asc()).withColumn("_bucket", F.spark_partition_id())
+    )
+    stats = sorted(
+        parted.groupBy("_bucket")
+        .agg(F.count(F.lit(1)).alias("cnt"), F.sum(m).alias("total"), F.max(m).alias("top"), F.min(m).alias("low"))
+        .collect(),
+        key=lambda r: r["_bucket"],
+    )
+    crossing = [a["_bucket"] for a, b in zip(stats, stats[1:]) if a["low"] == b["top"]]
+    at_low = {}
+    if crossing:
+        lows = spark.createDataFrame(
+            [(r["_bucket"], r["low"]) for r in stats if r["_bucket"] in set(crossing)],
+            StructType([StructField("_bucket", IntegerType()), StructField("_low", df.schema[measure].dataType)]),
+        )
+        at_low = {
+            r["_bucket"]: r["cnt"]
+            for r in parted.join(F.broadcast(lows), "_bucket")
+            .where(m == F.col("_low"))
+            .groupBy("_bucket")
+            .agg(F.count(F.lit(1)).alias("cnt"))
+            .collect()
+        }
+    rows = []
+    prior_cnt, prior_sum = 0, None
+    for i, r in enumerate(stats):
+        ties = 0
+        for earlier in reversed(stats[:i]):
+            if earlier["low"] != r["top"]:
+                break
+            ties += at_low.get(earlier["_bucket"], 0)
+            if earlier["top"] != earlier["low"]:
+                break
+        rows.append((r["_bucket"], prior_cnt, prior_sum, ties, r["top"]))
+        prior_cnt += r["cnt"]
+        prior_sum = r["total"] if prior_sum is None else prior_sum + r["total"]
+    schema = StructType(
+        [
+            StructField("_bucket", IntegerType()),
+            StructField("_prior_cnt", LongType()),
+            StructField("_prior_sum", sum_type),
+            StructField("_ties", LongType()),
+            StructField("_top", df.schema[measure].dataType),
+        ]
+    )
+    table = spark.createDataFrame(rows, schema).withColumn(
+        "_prior_sum", F.coalesce(F.col("_prior_sum"), F.lit(0).cast(sum_type))
+    )
+    return parted.join(F.broadcast(table), "_bucket")
 
 
 def rank_by_measure(
@@ -94,31 +135,27 @@ def rank_by_measure(
 
     ``buckets`` fixes the number of window partitions; by default it follows
     the row count.  The frame is checkpointed first when a checkpoint
-    directory is set, so the sampling pass and the ranking read it once.
+    directory is set, so the counting pass and the ranking read it once.
     """
     df = materialize(df)
-    cuts = _cut_points(df, measure, buckets)
     m = F.col(measure)
-    if cuts:
-        cut_array = F.array(*[F.lit(c) for c in cuts])
-        bucket = F.size(F.filter(cut_array, lambda c: c > m.cast("double")))
+    sum_type = df.select(F.sum(m)).schema[0].dataType
+    totals = df.agg(F.count(F.lit(1)).alias("n"), F.sum(m).alias("s")).first()
+    if buckets is None:
+        buckets = -(-int(totals["n"]) // TARGET_BUCKET_ROWS)
+    buckets = max(1, min(int(buckets), MAX_BUCKETS))
+    if buckets == 1:
+        based = df.withColumns(
+            {
+                "_bucket": F.lit(0),
+                "_prior_cnt": F.lit(0).cast("long"),
+                "_prior_sum": F.lit(0).cast(sum_type),
+                "_ties": F.lit(0).cast("long"),
+                "_top": F.lit(None).cast(df.schema[measure].dataType),
+            }
+        )
     else:
-        bucket = F.lit(0)
-    based = df.withColumn("_bucket", bucket.cast("int"))
-
-    stats = based.groupBy("_bucket").agg(
-        F.count(F.lit(1)).alias("_cnt"), F.sum(m).alias("_sum")
-    )
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    stats = stats.select(
-        "_bucket",
-        F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).cast("long").alias("_prior_cnt"),
-        F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_prior_sum"),
-        F.sum("_cnt").over(everything).cast("long").alias("ProductCount"),
-        F.sum("_sum").over(everything).alias("GrandRevenue"),
-    )
-    joined = based.join(F.broadcast(stats), "_bucket")
+        based = _range_buckets(df, measure, key, buckets, sum_type)
 
     by_value = Window.partitionBy("_bucket").orderBy(m.desc())
     peers_and_above = by_value.rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -128,16 +165,19 @@ def rank_by_measure(
     local_rank = F.rank().over(by_value)
     ge_count = F.count(F.lit(1)).over(peers_and_above)
     ge_sum = F.sum(m).over(peers_and_above)
-    out = joined.select(
+    # Rows of earlier buckets equal to this row: only its bucket's highest measure can have them.
+    earlier_ties = F.when(m == F.col("_top"), F.col("_ties")).otherwise(F.lit(0).cast("long"))
+    return based.select(
         *df.columns,
-        (F.col("_prior_cnt") + local_rank).cast("long").alias("RevenueRank"),
+        (F.col("_prior_cnt") - earlier_ties + local_rank).cast("long").alias("RevenueRank"),
         (F.col("_prior_cnt") + F.row_number().over(in_order)).cast("long").alias("Position"),
-        (F.col("_prior_sum") + F.sum(m).over(running)).alias("RunningRevenue"),
-        (F.col("_prior_sum") + ge_sum - (ge_count - local_rank + 1) * m).alias("GreaterRevenue"),
-        "ProductCount",
-        "GrandRevenue",
+        (F.col("_prior_sum") + F.sum(m).over(running)).cast(sum_type).alias("RunningRevenue"),
+        (F.col("_prior_sum") - earlier_ties * m + ge_sum - (ge_count - local_rank + 1) * m)
+        .cast(sum_type)
+        .alias("GreaterRevenue"),
+        F.lit(int(totals["n"])).cast("long").alias("ProductCount"),
+        F.lit(totals["s"]).cast(sum_type).alias("GrandRevenue"),
     )
-    return out
 
 
 def rank_directly(df: DataFrame, measure: str = "TotalRevenue", key: str = "StockCode") -> DataFrame:

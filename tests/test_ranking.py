@@ -5,7 +5,9 @@ from decimal import Decimal
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerlens.operators.ranking import rank_by_measure, rank_directly
+from pyspark.sql import functions as F
+
+from ledgerlens.operators.ranking import _range_buckets, rank_by_measure, rank_directly
 
 COLUMNS = ["StockCode", "RevenueRank", "Position", "RunningRevenue", "GreaterRevenue", "ProductCount", "GrandRevenue"]
 
@@ -35,3 +37,14 @@ def test_rank_windows_are_partitioned(spark):
     ranking_windows = [line for line in plan.splitlines() if "Window [" in line and ("rank(" in line or "row_number(" in line)]
     assert ranking_windows
     assert all("_bucket" in line for line in ranking_windows)
+
+
+def test_large_tie_group_spans_buckets(spark):
+    values = [500] * 150 + list(range(600, 650))
+    df = _frame(spark, values)
+    assert _rows(rank_by_measure(df, buckets=4)) == _rows(rank_directly(df))
+    sum_type = df.select(F.sum("TotalRevenue")).schema[0].dataType
+    spread = _range_buckets(df, "TotalRevenue", "StockCode", 4, sum_type)
+    tied = spread.where(F.col("TotalRevenue") == Decimal("5.00")).groupBy("_bucket").count().collect()
+    assert len(tied) >= 2
+    assert max(r["count"] for r in tied) < 150
