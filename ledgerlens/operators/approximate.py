@@ -28,7 +28,7 @@ DISTINCT_RSD = 0.02
 # Products whose estimated order count is below this get an exact count.
 EXACT_BELOW = 1_000
 # Products of that kind above which the exact pass shuffle-joins instead of broadcasting.
-BROADCAST_LIMIT = 1_000_000
+BROADCAST_LIMIT = 250_000
 
 
 def _revenue_per_product(lines: DataFrame) -> DataFrame:
