@@ -66,7 +66,7 @@ def _header_batches(batches, encoding):
         )
 
 
-def _line_batches(batches, encoding, source_names):
+def _line_batches(batches, encoding, source_names, accepted_only=False):
     out_names = ["path", "record"] + list(RAW_COLUMNS)
 
     def flush(buf):
@@ -85,6 +85,8 @@ def _line_batches(batches, encoding, source_names):
             for i, name in enumerate(header):
                 where.setdefault(name, i)
             picks = [where.get(name) for name in source_names]
+            if accepted_only and any(pos is None for pos in picks):
+                continue
             buf = [[] for _ in out_names]
             n = 0
             for row in reader:
@@ -133,16 +135,16 @@ def null_tokens_to_null(df: DataFrame, columns=RAW_COLUMNS, tokens=CSV_NULL_TOKE
     )
 
 
-def csv_lines(files: DataFrame, encoding: str = CSV_ENCODING) -> DataFrame:
+def csv_lines(files: DataFrame, encoding: str = CSV_ENCODING, accepted_only: bool = False) -> DataFrame:
     """Every data record of every file: ``path``, ``record`` (1-based) and the eight raw columns.
 
     Fields are picked by header name (``Customer ID`` becomes
     ``Customer_ID``); a required name absent from a file's header gives
-    null, so check headers with ``csv_header_check`` before trusting a file.
+    null, unless ``accepted_only`` skips such files while decoding them.
     Blank records are skipped; a short record is padded with nulls.
     """
     lines = files.select("path", "content").mapInArrow(
-        lambda it: _line_batches(it, encoding, REQUIRED_SOURCE_COLUMNS), LINE_SCHEMA
+        lambda it: _line_batches(it, encoding, REQUIRED_SOURCE_COLUMNS, accepted_only), LINE_SCHEMA
     )
     return null_tokens_to_null(lines)
 
@@ -150,12 +152,9 @@ def csv_lines(files: DataFrame, encoding: str = CSV_ENCODING) -> DataFrame:
 def accepted_csv_lines(files: DataFrame, encoding: str = CSV_ENCODING) -> tuple[DataFrame, DataFrame]:
     """Lines of the files whose header holds all eight names, and the header check.
 
-    The check is returned too, so a job can report rejected files with what
-    they lack.  Lines are kept by a semi join on the accepted paths, which is
-    at most one short row per file.
+    The decoder itself skips a file whose header lacks a name, so the lines
+    need no join against the check.  The check is returned too, lazily, so a
+    job can report rejected files with what they lack.
     """
-    check = csv_header_check(files, encoding)
-    accepted = check.where("accepted").select("path")
-    lines = csv_lines(files, encoding).join(accepted, "path", "left_semi")
-    return lines, check
+    return csv_lines(files, encoding, accepted_only=True), csv_header_check(files, encoding)
 
