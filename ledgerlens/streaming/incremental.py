@@ -6,7 +6,8 @@ delivered files) to ``foreachBatch``.  Each batch:
 1. cleans its lines by the same rules as the batch jobs and collapses
    repeats inside the batch;
 2. drops lines already stored by earlier batches (an anti join on all nine
-   columns, nulls equal), so a repeat of an earlier line is never stored twice;
+   columns, nulls equal, against earlier lines first narrowed to the batch's
+   invoices), so a repeat of an earlier line is never stored twice;
 3. writes, under the batch's own ``batch=<id>`` folder, the new lines, the
    new (product, invoice) pairs, per-product increments and the batch's funnel
    counts.
@@ -34,6 +35,8 @@ from ledgerlens.sources.delimited import accepted_csv_lines
 from ledgerlens.sources.files import csv_files
 
 BATCH_COLUMN = "batch"
+# Distinct invoices of one batch up to which they are broadcast to narrow the earlier rows.
+BROADCAST_KEYS = 500_000
 _FUNNEL_STAGES = list(STAGES) + [DUPLICATE_STAGE]
 
 
@@ -85,9 +88,23 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
+def _earlier_of_batch(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Earlier rows that share an invoice with the batch; only those can repeat a batch row.
+
+    The batch's invoices are few, bounded by the trigger's batch size, and
+    are broadcast only when counted under ``BROADCAST_KEYS``; the earlier rows
+    are then narrowed before any shuffle instead of all being shuffled.
+    """
+    keys = new.select("Invoice").distinct()
+    if keys.count() > BROADCAST_KEYS:
+        return old
+    return old.join(F.broadcast(keys), "Invoice", "left_semi")
+
+
 def _null_safe_anti(new: DataFrame, old: DataFrame | None, columns) -> DataFrame:
     if old is None:
         return new
+    old = _earlier_of_batch(new, old)
     cond = [new[c].eqNullSafe(old[c]) for c in columns]
     return new.join(old, cond, "left_anti")
 
@@ -114,7 +131,7 @@ def process_batch(raw: DataFrame, batch_id: int, tables: StreamTables) -> None:
         new_pairs = stored.select("StockCode", "Invoice").distinct()
         earlier_pairs = _earlier(spark, tables.pairs, batch_id, _PAIR_SCHEMA)
         if earlier_pairs is not None:
-            new_pairs = new_pairs.join(earlier_pairs, ["StockCode", "Invoice"], "left_anti")
+            new_pairs = new_pairs.join(_earlier_of_batch(new_pairs, earlier_pairs), ["StockCode", "Invoice"], "left_anti")
         _write_batch(new_pairs, tables.pairs, batch_id)
         pairs = spark.read.parquet(f"{tables.pairs}/{BATCH_COLUMN}={batch_id}")
 
