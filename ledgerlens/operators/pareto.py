@@ -17,6 +17,8 @@ from ledgerlens.functions.expressions import cut_count, money, percent_of, segme
 from ledgerlens.operators.ranking import product_revenue, rank_by_measure
 
 DEFAULT_FRACTION = 0.10
+# Products up to which the product -> segment table is broadcast to line-level joins.
+SEGMENT_BROADCAST_LIMIT = 1_000_000
 # First day of the second trading year; earlier dates belong to the first.
 SECOND_YEAR_START = "2010-12-01 00:00:00"
 
@@ -129,42 +131,88 @@ def flag_bulk_orders(ranked: DataFrame, max_orders: int = 1, fraction: float = D
     )
 
 
-def line_segments(lines: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Lines with their product's segment.
+def segment_table(ranked: DataFrame) -> tuple[DataFrame, bool]:
+    """(product -> segment table, whether it is broadcast).
 
-    The product side has one row per product; Spark broadcasts it when its
-    size estimate is small and shuffle-joins it otherwise.
+    It has one row per product, so it is broadcast only when counted under
+    ``SEGMENT_BROADCAST_LIMIT``; larger tables are joined by shuffle, after
+    the caller has aggregated its lines per product.
     """
-    return lines.join(ranked.select("StockCode", "ParetoSegment"), "StockCode")
+    segments = ranked.select("StockCode", "ParetoSegment")
+    if segments.count() <= SEGMENT_BROADCAST_LIMIT:
+        return F.broadcast(segments), True
+    return segments, False
+
+
+def line_segments(lines: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Lines with their product's segment; a shuffle join only beyond the broadcast limit."""
+    segments, _ = segment_table(ranked)
+    return lines.join(segments, "StockCode")
 
 
 def revenue_pivot(lines: DataFrame, rows=("Country",), column: str = "ParetoSegment", values=None) -> DataFrame:
-    """Revenue per row group and segment, as a pivot table (exact sums rounded to 2)."""
+    """Revenue per row group and segment, as a pivot table (exact sums rounded to 2).
+
+    Lines are summed per (row group, product) first, so the join with the
+    segments moves one row per pair, and a product holding many lines
+    collapses before any shuffle.
+    """
     ranked = ranked_products(lines)
     if values is None:
         values = list(segment_labels(DEFAULT_FRACTION))
-    joined = line_segments(lines, ranked)
-    return joined.groupBy(*rows).pivot(column, list(values)).agg(F.round(F.sum("LineRevenue"), 2).cast("double"))
+    keys = [c for c in dict.fromkeys([*rows, column]) if c in lines.columns and c != "StockCode"]
+    per_product = lines.groupBy(*keys, "StockCode").agg(F.sum("LineRevenue").alias("_rev"))
+    joined = per_product.join(segment_table(ranked)[0], "StockCode")
+    return joined.groupBy(*rows).pivot(column, list(values)).agg(F.round(F.sum("_rev"), 2).cast("double"))
 
 
 def segment_customer_reach(lines: DataFrame, fraction: float = DEFAULT_FRACTION) -> DataFrame:
-    """Per segment: distinct customers, distinct invoices and lines."""
-    joined = line_segments(lines, ranked_products(lines, fraction))
-    return joined.groupBy("ParetoSegment").agg(
-        F.count_distinct("CustomerID").cast("long").alias("Customers"),
-        F.count_distinct("Invoice").cast("long").alias("Invoices"),
-        F.count(F.lit(1)).cast("long").alias("Lines"),
+    """Per segment: distinct customers, distinct invoices and lines.
+
+    With a broadcast segment table the lines are tagged where they lie and
+    counted in one pass.  Otherwise each count starts from pairs deduplicated
+    per product, so the join never shuffles a product's raw lines.
+    """
+    segments, broadcast = segment_table(ranked_products(lines, fraction))
+    if broadcast:
+        return lines.join(segments, "StockCode").groupBy("ParetoSegment").agg(
+            F.count_distinct("CustomerID").cast("long").alias("Customers"),
+            F.count_distinct("Invoice").cast("long").alias("Invoices"),
+            F.count(F.lit(1)).cast("long").alias("Lines"),
+        )
+
+    def distinct_per_segment(column: str, name: str) -> DataFrame:
+        pairs = lines.select("StockCode", column).distinct().join(segments, "StockCode")
+        return pairs.groupBy("ParetoSegment").agg(F.count_distinct(column).cast("long").alias(name))
+
+    counts = (
+        lines.groupBy("StockCode")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .join(segments, "StockCode")
+        .groupBy("ParetoSegment")
+        .agg(F.sum("_n").cast("long").alias("Lines"))
+    )
+    return (
+        distinct_per_segment("CustomerID", "Customers")
+        .join(distinct_per_segment("Invoice", "Invoices"), "ParetoSegment")
+        .join(counts, "ParetoSegment")
+        .select("ParetoSegment", "Customers", "Invoices", "Lines")
     )
 
 
 def customer_segment_mix(lines: DataFrame, fraction: float = DEFAULT_FRACTION) -> DataFrame:
-    """Per customer: total spend, spend on top-segment products and its share."""
+    """Per customer: total spend, spend on top-segment products and its share.
+
+    Lines are summed per (customer, product) before the segment join.
+    """
     top, _ = segment_labels(fraction)
-    joined = line_segments(lines, ranked_products(lines, fraction))
+    segments, _ = segment_table(ranked_products(lines, fraction))
+    per_product = lines.groupBy("CustomerID", "StockCode").agg(F.sum("LineRevenue").alias("_rev"))
+    joined = per_product.join(segments, "StockCode")
     is_top = F.col("ParetoSegment") == top
     agg = joined.groupBy("CustomerID").agg(
-        F.sum("LineRevenue").alias("_total"),
-        F.coalesce(F.sum(F.when(is_top, F.col("LineRevenue"))), F.lit(Decimal(0))).alias("_top"),
+        F.sum("_rev").alias("_total"),
+        F.coalesce(F.sum(F.when(is_top, F.col("_rev"))), F.lit(Decimal(0))).alias("_top"),
     )
     return agg.select(
         "CustomerID",
