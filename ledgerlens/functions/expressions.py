@@ -19,7 +19,6 @@ PRODUCT_CODE_PATTERN = r"^[0-9]{5,6}[A-Z]?\z"
 CANCELLATION_PREFIX = "C"
 
 # Zoneless timestamps as delivered: seconds, then an optional fraction.
-TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 _TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
 # Wide enough to hold any delivered quantity, price or customer number unrounded.
@@ -45,10 +44,13 @@ def parse_timestamp(c: Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss[.ffffff]`` as a zoneless timestamp.
 
     Null stays null.  Text that does not parse fails the job, whatever the
-    session's ANSI setting, instead of silently becoming null.
+    session's ANSI setting, instead of silently becoming null.  The shape
+    check pins the layout, so Spark's own string-to-timestamp cast (which
+    also rejects impossible dates such as 30 February) does the parsing;
+    it is several times faster than a pattern-driven formatter.
     """
     shaped = F.when(c.rlike(_TIMESTAMP_SHAPE), c)
-    parsed = F.to_timestamp_ntz(shaped, F.lit(TIMESTAMP_PATTERN))
+    parsed = shaped.try_cast("timestamp_ntz")
     return F.when(c.isNull(), F.lit(None).cast("timestamp_ntz")).when(
         parsed.isNull(),
         F.raise_error(F.concat(F.lit("unparseable InvoiceDate: "), c)).cast("timestamp_ntz"),

@@ -29,6 +29,8 @@ from ledgerlens.functions.expressions import (
 
 # The five cleaning rules, in the order they are applied.
 STAGES = ("missing_key", "cancelled", "non_product", "non_positive", "missing_customer")
+# The stored columns without LineRevenue, which follows from Quantity and Price.
+TYPED_COLUMNS = SALES_COLUMNS[:-1]
 # The sixth funnel stage: kept rows that repeat another kept row after normalisation.
 DUPLICATE_STAGE = "duplicate"
 
@@ -83,6 +85,21 @@ def passes_all_rules(df: DataFrame) -> Column:
     )
 
 
+def typed_columns(df: DataFrame) -> list[Column]:
+    """The eight typed columns of a kept row, without ``LineRevenue``.
+
+    ``LineRevenue`` is exactly ``Quantity`` x ``Price``, so rows equal in
+    these eight are equal in all nine: repeats are found on these, and the
+    revenue is computed afterwards for the rows that remain.
+    """
+    return normalized_columns(df)[:-1]
+
+
+def with_line_revenue(df: DataFrame) -> DataFrame:
+    """Append ``LineRevenue`` to typed rows, giving the nine stored columns in order."""
+    return df.select(*TYPED_COLUMNS, line_revenue(F.col("Quantity"), F.col("Price")).alias("LineRevenue"))
+
+
 def normalized_columns(df: DataFrame) -> list[Column]:
     """The nine typed output columns for rows that passed the rules."""
     qty = integer_part(_text(df, "Quantity"))
@@ -126,10 +143,13 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     """Typed, filtered, de-duplicated sales lines with a line revenue.
 
     Rows equal in all nine output columns collapse to one.  The collapse is
-    a hash aggregate on all nine columns, so repeats within a task merge
-    before the shuffle and no single key concentrates the exchange.
+    a hash aggregate on the eight typed columns (the revenue follows from
+    them), so repeats within a task merge before the shuffle and no single
+    key concentrates the exchange.
     """
-    return kept_lines(raw).dropDuplicates(list(SALES_COLUMNS))
+    validate_columns(raw)
+    typed = raw.where(passes_all_rules(raw)).select(*typed_columns(raw))
+    return with_line_revenue(typed.dropDuplicates(list(TYPED_COLUMNS)))
 
 
 def with_reason(raw: DataFrame) -> DataFrame:
@@ -146,8 +166,8 @@ def _stage_groups(raw: DataFrame) -> DataFrame:
     """
     tagged = with_reason(raw)
     kept = F.col("reason").isNull()
-    cols = [F.when(kept, c) for c in normalized_columns(tagged)]
-    names = list(SALES_COLUMNS)
+    cols = [F.when(kept, c) for c in typed_columns(tagged)]
+    names = list(TYPED_COLUMNS)
     projected = tagged.select(F.col("reason"), *[c.alias(n) for c, n in zip(cols, names)])
     return projected.groupBy("reason", *names).agg(F.count(F.lit(1)).alias("copies"))
 
@@ -203,9 +223,7 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 
 def duplicate_line_groups(raw: DataFrame) -> DataFrame:
     """Kept lines that occurred more than once, with the number of copies merged."""
-    return (
-        kept_lines(raw)
-        .groupBy(*SALES_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    validate_columns(raw)
+    typed = raw.where(passes_all_rules(raw)).select(*typed_columns(raw))
+    groups = typed.groupBy(*TYPED_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    return groups.select(*TYPED_COLUMNS, line_revenue(F.col("Quantity"), F.col("Price")).alias("LineRevenue"), "copies")
