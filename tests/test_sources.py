@@ -106,3 +106,21 @@ def test_file_reconciliation_counts(spark):
     files = listing(spark, [("/d/golden.csv", golden_bytes()), ("/d/bad.csv", bad)])
     got = {r.path: (r.accepted, r.rows_loaded, r.rows_passed, r.rows_failed) for r in ingest.file_reconciliation(files).collect()}
     assert got == {"/d/golden.csv": (True, 22, 10, 12), "/d/bad.csv": (False, 2, 0, 0)}
+
+
+def test_workbook_reconciliation_counts(spark):
+    sheets = _sheets(SERIAL_1900)
+    cancelled = ["C500003", "10003", "MUG", -1, ("date", SERIAL_1900), 2.5, 12003, "UK"]
+    sheets[YEAR_SHEETS[0]] = [*sheets[YEAR_SHEETS[0]], cancelled]
+    half = {YEAR_SHEETS[0]: [HEADER, [500004, "10004", "JUG", 2, ("date", SERIAL_1900), 3, 12004, "UK"]]}
+    files = listing(spark, [("/d/w.xlsx", make_workbook(sheets)), ("/d/half.xlsx", make_workbook(half))])
+    got = {
+        (r.path, r.sheet): (r.present, r.rows_loaded, r.rows_passed, r.rows_failed)
+        for r in ingest.workbook_reconciliation(files).collect()
+    }
+    assert got == {
+        ("/d/w.xlsx", YEAR_SHEETS[0]): (True, 2, 1, 1),
+        ("/d/w.xlsx", YEAR_SHEETS[1]): (True, 2, 2, 0),
+        ("/d/half.xlsx", YEAR_SHEETS[0]): (True, 1, 1, 0),
+        ("/d/half.xlsx", YEAR_SHEETS[1]): (False, 0, 0, 0),
+    }
