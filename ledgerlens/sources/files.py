@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 CSV_SUFFIX = ".csv"
 WORKBOOK_SUFFIX = ".xlsx"
+# CSV file names up to which they are broadcast to pick workbooks without a CSV sibling.
+NAME_BROADCAST_LIMIT = 1_000_000
 
 
 def list_files(spark: SparkSession, location: str, pattern: str | None = None) -> DataFrame:
@@ -60,6 +62,16 @@ def preferred_sources(files: DataFrame) -> DataFrame:
 
 
 def chosen_files(files: DataFrame) -> DataFrame:
-    """The rows of a listing picked by ``preferred_sources``."""
-    picked = preferred_sources(files).where("chosen").select("path")
-    return files.join(picked, "path", "left_semi")
+    """The rows of a listing picked by ``preferred_sources``.
+
+    Every CSV file is chosen, so CSV rows pass untouched.  A workbook is
+    chosen unless a CSV file shares its name, so only workbooks are checked,
+    against the names of the CSV files: paths only, broadcast when counted
+    under ``NAME_BROADCAST_LIMIT``.  File contents are never shuffled then.
+    """
+    csv_names = csv_files(files).select(stem(F.col("path")).alias("_stem")).distinct()
+    if csv_names.count() <= NAME_BROADCAST_LIMIT:
+        csv_names = F.broadcast(csv_names)
+    books = workbook_files(files).withColumn("_stem", stem(F.col("path")))
+    unmatched = books.join(csv_names, "_stem", "left_anti").drop("_stem")
+    return csv_files(files).unionByName(unmatched)
