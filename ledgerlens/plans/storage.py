@@ -10,9 +10,9 @@ untouched.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -28,38 +28,39 @@ MAX_ROWS_PER_FILE = 4_000_000
 LAYOUT_SCHEMA = StructType(list(SALES_SCHEMA.fields) + [StructField(MONTH_COLUMN, StringType(), True)])
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder the session names in ``spark.checkpoint.dir``.
+
+    Jobs write their tables and checkpoints there, so what they write
+    survives the loss of an executor.  A local session that names none gets a
+    fresh scratch folder, set on the session so the whole run shares it; a
+    cluster session that names none is refused, since a machine-local folder
+    is not shared between executors.
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    return value or None
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor shares")
+        value = tempfile.mkdtemp(prefix="ledgerlens-")
+        spark.conf.set("spark.checkpoint.dir", value)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
+    return value
 
 
 def workspace(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job run, under the session's checkpoint folder.
-
-    The checkpoint folder is the storage every executor shares, so tables
-    written here survive executor loss.  Fails when the session names none.
-    """
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
-    return f"{base.rstrip('/')}/ledgerlens-{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder for one job run, under the session's checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/ledgerlens-{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage before a frame is read several times.
 
-    Reliable checkpoint when the session has a checkpoint folder (survives
-    executor loss); otherwise a memory-and-disk cache.
+    A reliable checkpoint into the shared checkpoint folder, so the frame
+    survives executor loss and is computed once.
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _fs_path(spark: SparkSession, path: str):
