@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import RAW_COLUMNS, REQUIRED_SOURCE_COLUMNS, YEAR_SHEETS
@@ -21,7 +22,7 @@ from ledgerlens.operators.cleaning import clean_lines, rejection_reason
 from ledgerlens.operators.profiles import table_profile
 from ledgerlens.plans.storage import materialize, read_table, replace_table
 from ledgerlens.sources.delimited import CSV_ENCODING, accepted_csv_lines, csv_header_check, csv_lines
-from ledgerlens.sources.files import chosen_files, csv_files, preferred_sources, workbook_files
+from ledgerlens.sources.files import chosen_files, csv_files, list_files, preferred_sources, workbook_files
 from ledgerlens.sources.workbooks import sheet_headers, sheet_lines, workbook_check
 
 
@@ -117,12 +118,12 @@ def ingest_workbooks(files: DataFrame, table_path: str, sheets=YEAR_SHEETS) -> L
     return load_lines(lines, table_path)
 
 
-def ingest_preferred_sources(files: DataFrame, table_path: str, sheets=YEAR_SHEETS) -> tuple[LoadReport, DataFrame]:
-    """Load one source per delivered name: its CSV file, else its workbook.
+def preferred_lines(files: DataFrame, sheets=YEAR_SHEETS) -> tuple[DataFrame, DataFrame]:
+    """Raw lines of one source per delivered name, with ``path``, and the CSV header check.
 
-    Returns the load report and, per listed file, ``path``, ``chosen`` and
-    ``rows_loaded`` (raw lines it contributed; 0 when not read or refused).
-    Fails when the listing holds no file.
+    The CSV file of a name is read when it exists, else its workbook's year
+    sheets.  Fails when the listing holds no file, or when a chosen workbook
+    lacks a year sheet or the united sheets lack a required column.
     """
     if files.select("path").limit(1).count() == 0:
         raise FileNotFoundError("no delivered source file")
@@ -133,6 +134,34 @@ def ingest_preferred_sources(files: DataFrame, table_path: str, sheets=YEAR_SHEE
         _require_year_sheets(books, sheets)
     book_part = sheet_lines(books, sheets)
     united = csv_part.select("path", *RAW_COLUMNS).unionByName(book_part.select("path", *RAW_COLUMNS))
+    return united, check
+
+
+def load_raw(spark: SparkSession, location: str, sheets=YEAR_SHEETS) -> DataFrame:
+    """Raw lines delivered under ``location`` (a file or a folder), eight text columns.
+
+    One source per delivered name, the CSV file first (see
+    ``preferred_lines``).  A location that does not exist, or holds no file,
+    raises ``FileNotFoundError``, whatever the file system.
+    """
+    try:
+        files = list_files(spark, location)
+        lines, _ = preferred_lines(files, sheets)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(location) from exc
+        raise
+    return lines.select(*RAW_COLUMNS)
+
+
+def ingest_preferred_sources(files: DataFrame, table_path: str, sheets=YEAR_SHEETS) -> tuple[LoadReport, DataFrame]:
+    """Load one source per delivered name: its CSV file, else its workbook.
+
+    Returns the load report and, per listed file, ``path``, ``chosen`` and
+    ``rows_loaded`` (raw lines it contributed; 0 when not read or refused).
+    Fails when the listing holds no file.
+    """
+    united, check = preferred_lines(files, sheets)
     # The decoded lines feed both the load and the per-file counts: decode once.
     united = materialize(united)
     rejected = check.where(~F.col("accepted")).select("path", "missing_columns")

@@ -1,6 +1,7 @@
 """File sources and ingest jobs over delivered bytes built in the tests (all lines made up)."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -124,3 +125,16 @@ def test_workbook_reconciliation_counts(spark):
         ("/d/half.xlsx", YEAR_SHEETS[0]): (True, 1, 1, 0),
         ("/d/half.xlsx", YEAR_SHEETS[1]): (False, 0, 0, 0),
     }
+
+
+def test_load_raw_prefers_csv_and_reports_missing_path(spark, scratch_dir):
+    folder = Path(scratch_dir) / "drop"
+    folder.mkdir()
+    (folder / "golden.csv").write_bytes(golden_bytes())
+    (folder / "golden.xlsx").write_bytes(make_workbook(_sheets(SERIAL_1900)))
+    (folder / "only.xlsx").write_bytes(make_workbook(_sheets(SERIAL_1900)))
+    lines = ingest.load_raw(spark, str(folder))
+    assert lines.columns == ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer_ID", "Country"]
+    assert lines.count() == 22 + 3
+    with pytest.raises(FileNotFoundError):
+        ingest.load_raw(spark, str(folder / "absent"))
