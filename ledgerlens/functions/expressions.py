@@ -40,17 +40,20 @@ def round_price(c: Column) -> Column:
     return F.bround(as_number(c), 4).cast(PRICE_TYPE)
 
 
-def parse_timestamp(c: Column) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss[.ffffff]`` as a zoneless timestamp.
+def parse_timestamp(c: Column, date_format: str | None = None) -> Column:
+    """Parse zoneless timestamp text: ``yyyy-MM-dd HH:mm:ss[.ffffff]``, or ``date_format`` when given.
 
     Null stays null.  Text that does not parse fails the job, whatever the
-    session's ANSI setting, instead of silently becoming null.  The shape
-    check pins the layout, so Spark's own string-to-timestamp cast (which
-    also rejects impossible dates such as 30 February) does the parsing;
-    it is several times faster than a pattern-driven formatter.
+    session's ANSI setting, instead of silently becoming null.  Without a
+    format, the shape check pins the layout, so Spark's own string-to-timestamp
+    cast (which also rejects impossible dates such as 30 February) does the
+    parsing; it is several times faster than a pattern-driven formatter.
+    A format such as ``M/d/yyyy H:mm`` uses Spark's datetime patterns.
     """
-    shaped = F.when(c.rlike(_TIMESTAMP_SHAPE), c)
-    parsed = shaped.try_cast("timestamp_ntz")
+    if date_format is None:
+        parsed = F.when(c.rlike(_TIMESTAMP_SHAPE), c).try_cast("timestamp_ntz")
+    else:
+        parsed = F.to_timestamp_ntz(c, F.lit(date_format))
     return F.when(c.isNull(), F.lit(None).cast("timestamp_ntz")).when(
         parsed.isNull(),
         F.raise_error(F.concat(F.lit("unparseable InvoiceDate: "), c)).cast("timestamp_ntz"),

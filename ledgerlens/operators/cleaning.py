@@ -85,14 +85,14 @@ def passes_all_rules(df: DataFrame) -> Column:
     )
 
 
-def typed_columns(df: DataFrame) -> list[Column]:
+def typed_columns(df: DataFrame, date_format: str | None = None) -> list[Column]:
     """The eight typed columns of a kept row, without ``LineRevenue``.
 
     ``LineRevenue`` is exactly ``Quantity`` x ``Price``, so rows equal in
     these eight are equal in all nine: repeats are found on these, and the
     revenue is computed afterwards for the rows that remain.
     """
-    return normalized_columns(df)[:-1]
+    return normalized_columns(df, date_format)[:-1]
 
 
 def with_line_revenue(df: DataFrame) -> DataFrame:
@@ -100,15 +100,19 @@ def with_line_revenue(df: DataFrame) -> DataFrame:
     return df.select(*TYPED_COLUMNS, line_revenue(F.col("Quantity"), F.col("Price")).alias("LineRevenue"))
 
 
-def normalized_columns(df: DataFrame) -> list[Column]:
-    """The nine typed output columns for rows that passed the rules."""
+def normalized_columns(df: DataFrame, date_format: str | None = None) -> list[Column]:
+    """The nine typed output columns for rows that passed the rules.
+
+    Date text is ``yyyy-MM-dd HH:mm:ss[.ffffff]`` unless ``date_format`` names
+    another layout (see ``parse_timestamp``).
+    """
     qty = integer_part(_text(df, "Quantity"))
     price = round_price(_text(df, "Price"))
     date_type = df.schema["InvoiceDate"].dataType.typeName()
     if date_type in ("timestamp", "timestamp_ntz"):
         date = F.col("InvoiceDate").cast("timestamp_ntz")
     else:
-        date = parse_timestamp(_text(df, "InvoiceDate"))
+        date = parse_timestamp(_text(df, "InvoiceDate"), date_format)
     return [
         _text(df, "Invoice").alias("Invoice"),
         _text(df, "StockCode").alias("StockCode"),
@@ -133,13 +137,13 @@ def validate_columns(df: DataFrame, required=RAW_COLUMNS) -> DataFrame:
     return df
 
 
-def kept_lines(raw: DataFrame) -> DataFrame:
+def kept_lines(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     """Rows passing every rule, normalised, repeats not yet collapsed."""
     validate_columns(raw)
-    return raw.where(passes_all_rules(raw)).select(*normalized_columns(raw))
+    return raw.where(passes_all_rules(raw)).select(*normalized_columns(raw, date_format))
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
+def clean_lines(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     """Typed, filtered, de-duplicated sales lines with a line revenue.
 
     Rows equal in all nine output columns collapse to one.  The collapse is
@@ -148,7 +152,7 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     key concentrates the exchange.
     """
     validate_columns(raw)
-    typed = raw.where(passes_all_rules(raw)).select(*typed_columns(raw))
+    typed = raw.where(passes_all_rules(raw)).select(*typed_columns(raw, date_format))
     return with_line_revenue(typed.dropDuplicates(list(TYPED_COLUMNS)))
 
 

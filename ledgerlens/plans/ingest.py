@@ -46,21 +46,23 @@ class LoadReport:
         return self.rows_loaded - self.rows_kept
 
 
-def stored_rows(raw: DataFrame) -> DataFrame:
+def stored_rows(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     """Raw lines cleaned for storage: cleaned, repeats collapsed, then dates cut to seconds.
 
     The cut comes after the collapse, so lines that differed only below the
     second are stored twice.
     """
-    return clean_lines(raw).withColumn("InvoiceDate", whole_seconds(F.col("InvoiceDate")))
+    return clean_lines(raw, date_format).withColumn("InvoiceDate", whole_seconds(F.col("InvoiceDate")))
 
 
-def load_lines(raw: DataFrame, table_path: str, rejected_files: DataFrame | None = None) -> LoadReport:
+def load_lines(
+    raw: DataFrame, table_path: str, rejected_files: DataFrame | None = None, date_format: str | None = None
+) -> LoadReport:
     """Clean raw lines and replace the stored table with them; count while writing."""
     loaded = Observation("rows_loaded")
     kept = Observation("rows_kept")
     counted = raw.observe(loaded, F.count(F.lit(1)).alias("n"))
-    rows = stored_rows(counted).observe(kept, F.count(F.lit(1)).alias("n"))
+    rows = stored_rows(counted, date_format).observe(kept, F.count(F.lit(1)).alias("n"))
     replace_table(rows, table_path)
     table = read_table(raw.sparkSession, table_path)
     return LoadReport(
@@ -72,15 +74,18 @@ def load_lines(raw: DataFrame, table_path: str, rejected_files: DataFrame | None
     )
 
 
-def ingest_csv_files(files: DataFrame, table_path: str, encoding: str = CSV_ENCODING) -> LoadReport:
+def ingest_csv_files(
+    files: DataFrame, table_path: str, encoding: str = CSV_ENCODING, date_format: str | None = None
+) -> LoadReport:
     """Load every CSV file of a listing into the stored table.
 
     Files whose header lacks a required name are refused whole and listed in
-    the report's ``rejected_files``.
+    the report's ``rejected_files``.  ``date_format`` names the layout of the
+    files' date text when it is not ``yyyy-MM-dd HH:mm:ss``.
     """
     lines, check = accepted_csv_lines(csv_files(files), encoding)
     rejected = check.where(~F.col("accepted")).select("path", "missing_columns")
-    return load_lines(lines.select(*RAW_COLUMNS), table_path, rejected)
+    return load_lines(lines.select(*RAW_COLUMNS), table_path, rejected, date_format)
 
 
 def _require_year_sheets(files: DataFrame, sheets) -> None:

@@ -1,9 +1,11 @@
+import datetime as dt
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from golden import golden_raw
+from ledgerlens.functions.columns import RAW_COLUMNS
 from ledgerlens.operators import cleaning, pareto, profiles
 
 
@@ -90,3 +92,16 @@ def test_profile_formatted_separators(spark):
     assert rows["Revenue (GBP)"] == "12,345.68"
     assert rows["Transactions"] == "1"
     assert rows["Date from"] is None
+
+
+def test_named_date_format(spark):
+    rows = [
+        ("500001", "10001", "MUG", "2", "12/1/2009 7:45", "2.5", "12001.0", "UK"),
+        ("500002", "10002", "CUP", "1", None, "1.0", "12002", "UK"),
+    ]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    got = {r.Invoice: r.InvoiceDate for r in cleaning.clean_lines(raw, "M/d/yyyy H:mm").collect()}
+    assert got == {"500001": dt.datetime(2009, 12, 1, 7, 45), "500002": None}
+    bad = spark.createDataFrame([("500003", "10003", "JUG", "1", "2009-12-01 07:45:00", "1", "12003", "UK")], raw.schema)
+    with pytest.raises(Exception):
+        cleaning.clean_lines(bad, "M/d/yyyy H:mm").collect()
