@@ -16,7 +16,9 @@ Writes replace the batch's folder, and step 2 reads only earlier batches, so
 a batch that Spark replays after a failure rewrites exactly the same rows:
 the checkpoint's offset log fixes each batch's input, and the stored result
 never holds a line twice.  Reports are aggregates over the batch folders,
-computed when read, so they do not depend on where batch boundaries fall.
+computed when read, so they do not depend on where batch boundaries fall;
+every ``SNAPSHOT_EVERY`` batches the product totals so far are also written
+once, so a read sums one snapshot and the few increments after it.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ from ledgerlens.sources.delimited import accepted_csv_lines
 from ledgerlens.sources.files import csv_files
 
 BATCH_COLUMN = "batch"
+# Every this many batches, a batch also writes the product totals so far, so that
+# reading the totals never has to sum the increments of every batch since the start.
+SNAPSHOT_EVERY = 20
 # Distinct invoices of one batch up to which they are broadcast to narrow the earlier rows.
 BROADCAST_KEYS = 500_000
 _FUNNEL_STAGES = list(STAGES) + [DUPLICATE_STAGE]
@@ -58,6 +63,10 @@ class StreamTables:
     def products(self) -> str:
         return f"{self.root}/products"
 
+    @property
+    def product_snapshots(self) -> str:
+        return f"{self.root}/product_snapshots"
+
     @property
     def funnel(self) -> str:
         return f"{self.root}/funnel"
@@ -149,6 +158,8 @@ def process_batch(raw: DataFrame, batch_id: int, tables: StreamTables) -> None:
             F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
         )
         _write_batch(increments, tables.products, batch_id)
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            _write_product_snapshot(spark, tables, batch_id)
 
         new_count = stored.count()
         counts = {r["reason"]: r["count"] for r in rule_counts if r["reason"] is not None}
@@ -197,9 +208,63 @@ def stored_lines(spark: SparkSession, tables: StreamTables, cut_to_seconds: bool
     return lines
 
 
+def _latest_snapshot(spark: SparkSession, tables: StreamTables, before: int | None = None) -> int | None:
+    """Batch id of the newest complete product snapshot (optionally older than ``before``)."""
+    if not _exists(spark, tables.product_snapshots):
+        return None
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(tables.product_snapshots)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for status in fs.listStatus(root):
+        name = str(status.getPath().getName())
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            upto = int(name[len("upto="):])
+            if before is None or upto < before:
+                done.append(upto)
+    return max(done) if done else None
+
+
+def _product_rows(spark: SparkSession, tables: StreamTables, upto: int | None = None) -> DataFrame:
+    """Increment-shaped rows whose sums are the product totals (up to batch ``upto``).
+
+    The newest complete snapshot stands for every batch it covers; only the
+    increments of later batches are read beside it.
+    """
+    base = _latest_snapshot(spark, tables, before=upto)
+    increments = spark.read.parquet(tables.products)
+    if upto is not None:
+        increments = increments.where(F.col(BATCH_COLUMN) <= upto)
+    if base is None:
+        return increments.drop(BATCH_COLUMN)
+    snapshot = spark.read.parquet(f"{tables.product_snapshots}/upto={base}")
+    later = increments.where(F.col(BATCH_COLUMN) > base).drop(BATCH_COLUMN)
+    return snapshot.unionByName(later)
+
+
+def _sum_products(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("StockCode").agg(
+        F.max("ProductDescription").alias("ProductDescription"),
+        F.sum("units").cast("long").alias("units"),
+        F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
+        F.sum("orders").cast("long").alias("orders"),
+    )
+
+
+def _write_product_snapshot(spark: SparkSession, tables: StreamTables, batch_id: int) -> None:
+    """Totals through ``batch_id``, from the previous snapshot and later increments.
+
+    The inputs are fixed once the batch's increments are written, so a
+    replayed batch rewrites the same snapshot; readers take only snapshots
+    whose write completed.
+    """
+    totals = _sum_products(_product_rows(spark, tables, upto=batch_id))
+    totals.write.mode("overwrite").parquet(f"{tables.product_snapshots}/upto={batch_id}")
+
+
 def product_totals(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Current per-product description, units, revenue and distinct orders."""
-    increments = spark.read.parquet(tables.products)
+    increments = _product_rows(spark, tables)
     return increments.groupBy("StockCode").agg(
         F.max("ProductDescription").alias("ProductDescription"),
         F.sum("units").cast("long").alias("TotalUnitsSold"),
