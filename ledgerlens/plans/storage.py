@@ -117,7 +117,9 @@ def store_lookup_layout(lines: DataFrame, path: str, files_per_month: int | None
       rest for a product lookup; Invoice in the sort key splits the hot
       product over several files instead of one task;
     - Parquet bloom filters on Invoice and CustomerID, whose values are
-      scattered across files, so point lookups skip files without a match.
+      scattered across files, so point lookups skip files without a match;
+      adaptive sizing picks, per file, the smallest filter that holds the
+      distinct values it actually has, up to a million.
     """
     spark = lines.sparkSession
     n = files_per_month or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -132,8 +134,9 @@ def store_lookup_layout(lines: DataFrame, path: str, files_per_month: int | None
             .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
             .option("parquet.bloom.filter.enabled#Invoice", "true")
             .option("parquet.bloom.filter.enabled#CustomerID", "true")
-            .option("parquet.bloom.filter.expected.ndv#Invoice", "100000")
-            .option("parquet.bloom.filter.expected.ndv#CustomerID", "20000")
+            .option("parquet.bloom.filter.expected.ndv#Invoice", "1000000")
+            .option("parquet.bloom.filter.expected.ndv#CustomerID", "1000000")
+            .option("parquet.bloom.filter.adaptive.enabled", "true")
         )
 
     replace_table(laid.select(*SALES_COLUMNS, MONTH_COLUMN), path, writer)
