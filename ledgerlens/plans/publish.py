@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.pareto import DEFAULT_FRACTION, ranked_products, segment_summary, top_detail
-from ledgerlens.plans.storage import _stored, materialize
+from ledgerlens.plans.storage import materialize, stored_table
 
 DETAIL_NAME = "Pareto_Detail"
 SUMMARY_NAME = "Pareto_Summary"
@@ -21,7 +21,7 @@ def publish_report(
     once and materialised, so both datasets describe the same table state.
     ``fmt`` is ``parquet`` or ``csv`` (with a header row, no index column).
     """
-    lines = _stored(spark, table)
+    lines = stored_table(spark, table)
     ranked = materialize(ranked_products(lines, fraction))
     counts = []
     for name, df in ((DETAIL_NAME, top_detail(ranked, fraction)), (SUMMARY_NAME, segment_summary(ranked))):

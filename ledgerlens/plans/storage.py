@@ -105,7 +105,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
     Fails when no load has written the table yet.
     """
-    return _stored(spark, path).select(*SALES_COLUMNS)
+    return stored_table(spark, path).select(*SALES_COLUMNS)
 
 
 def store_lookup_layout(lines: DataFrame, path: str, files_per_month: int | None = None) -> DataFrame:
@@ -143,7 +143,11 @@ def store_lookup_layout(lines: DataFrame, path: str, files_per_month: int | None
     return read_table(spark, path)
 
 
-def _stored(spark: SparkSession, table) -> DataFrame:
+def stored_table(spark: SparkSession, table) -> DataFrame:
+    """The stored table as written, layout column included; ``table`` is a path or a DataFrame.
+
+    Fails when a path was never written.
+    """
     if isinstance(table, DataFrame):
         return table
     if not path_exists(spark, table):
@@ -158,19 +162,19 @@ def _stored(spark: SparkSession, table) -> DataFrame:
 
 def invoice_lookup(spark: SparkSession, table, invoice: str) -> DataFrame:
     """All stored lines of one invoice; exact text match, no numeric comparison."""
-    df = _stored(spark, table)
+    df = stored_table(spark, table)
     return df.where(F.col("Invoice") == F.lit(str(invoice))).select(*SALES_COLUMNS)
 
 
 def customer_lookup(spark: SparkSession, table, customer: int) -> DataFrame:
     """All stored lines of one customer number."""
-    df = _stored(spark, table)
+    df = stored_table(spark, table)
     return df.where(F.col("CustomerID") == F.lit(int(customer))).select(*SALES_COLUMNS)
 
 
 def product_lookup(spark: SparkSession, table, code: str) -> DataFrame:
     """All stored lines of one product code; case counts."""
-    df = _stored(spark, table)
+    df = stored_table(spark, table)
     return df.where(F.col("StockCode") == F.lit(str(code))).select(*SALES_COLUMNS)
 
 
@@ -180,7 +184,7 @@ def date_range_lines(spark: SparkSession, table, start: str, end: str) -> DataFr
     On a laid-out table the month folders outside [start, end) are pruned
     before any file is opened.
     """
-    df = _stored(spark, table)
+    df = stored_table(spark, table)
     lo = F.lit(start).cast("timestamp_ntz")
     hi = F.lit(end).cast("timestamp_ntz")
     cond = (F.col("InvoiceDate") >= lo) & (F.col("InvoiceDate") < hi)
@@ -195,5 +199,5 @@ def sql_over_table(spark: SparkSession, table, sql: str, name: str = "transactio
     The view is session-scoped; Catalyst plans the SQL like any DataFrame,
     so filters and projections in it still reach the Parquet scan.
     """
-    _stored(spark, table).select(*SALES_COLUMNS).createOrReplaceTempView(name)
+    stored_table(spark, table).select(*SALES_COLUMNS).createOrReplaceTempView(name)
     return spark.sql(sql)
