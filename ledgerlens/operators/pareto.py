@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import cut_count, money, percent_of, segment_labels
@@ -369,3 +369,41 @@ def segment_migration(lines: DataFrame, fraction: float = DEFAULT_FRACTION, spli
     is_top = F.coalesce(F.col("second_segment") == top, F.lit(False))
     change = F.when(is_top & ~was_top, "entered").when(was_top & ~is_top, "left").otherwise("unchanged")
     return both.select("StockCode", "first_segment", "second_segment", change.alias("change"))
+
+
+def country_pareto(lines: DataFrame, fraction: float = DEFAULT_FRACTION) -> DataFrame:
+    """Pareto ranking of products within each country: rank, shares and segment per country.
+
+    Lines are summed per (country, product, invoice) first, so a hot product
+    or country folds map-side and the distinct order count needs no
+    ``Expand``.  The windows then run per country over one row per product
+    sold there, which the product count bounds, whatever the line count.
+    Ranks, shares and the top segment are relative to the country's products.
+    """
+    top, rest = segment_labels(fraction)
+    per_order = lines.groupBy("Country", "StockCode", "Invoice").agg(F.sum("LineRevenue").alias("_rev"))
+    per_product = per_order.groupBy("Country", "StockCode").agg(
+        F.sum("_rev").alias("_rev"), F.count(F.lit(1)).cast("long").alias("NumberOfOrders")
+    )
+    rev = F.col("_rev")
+    by_value = Window.partitionBy("Country").orderBy(rev.desc())
+    running = (
+        Window.partitionBy("Country")
+        .orderBy(rev.desc(), F.col("StockCode").asc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    country = Window.partitionBy("Country")
+    rank = F.rank().over(by_value)
+    total = F.sum(rev).over(country)
+    return per_product.select(
+        "Country",
+        rank.cast("long").alias("RevenueRank"),
+        "StockCode",
+        money(rev, 2).alias("TotalRevenue"),
+        "NumberOfOrders",
+        F.round(percent_of(rev, total), 4).alias("Revenue %"),
+        F.round(percent_of(F.sum(rev).over(running), total), 4).alias("Cumulative Revenue %"),
+        F.when(rank <= cut_count(F.count(F.lit(1)).over(country), fraction), F.lit(top))
+        .otherwise(F.lit(rest))
+        .alias("ParetoSegment"),
+    )

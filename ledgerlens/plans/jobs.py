@@ -106,6 +106,10 @@ def pareto_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return pareto.pareto_by_year(sales_lines(spark, data_dir))
 
 
+def country_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pareto.country_pareto(sales_lines(spark, data_dir))
+
+
 def concentration_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return pareto.concentration_curve_points(sales_lines(spark, data_dir))
 
