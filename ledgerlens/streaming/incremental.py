@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -97,23 +97,30 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
-def _earlier_of_batch(new: DataFrame, old: DataFrame) -> DataFrame:
-    """Earlier rows that share an invoice with the batch; only those can repeat a batch row.
+def _batch_invoices(raw: DataFrame) -> DataFrame | None:
+    """The batch's invoices to narrow earlier rows by, or None when too many to broadcast.
 
-    The batch's invoices are few, bounded by the trigger's batch size, and
-    are broadcast only when counted under ``BROADCAST_KEYS``; the earlier rows
-    are then narrowed before any shuffle instead of all being shuffled.
+    Only an earlier row with one of the batch's invoices can repeat a batch
+    row.  The invoices are few, bounded by the trigger's batch size, and are
+    broadcast only when counted under ``BROADCAST_KEYS``; the earlier rows
+    are then narrowed before any shuffle instead of all being shuffled.  They
+    come from the raw batch, a superset of the kept lines' invoices, so one
+    count serves both anti joins of the batch.
     """
-    keys = new.select("Invoice").distinct()
+    keys = raw.select("Invoice").where(F.col("Invoice").isNotNull()).distinct()
     if keys.count() > BROADCAST_KEYS:
-        return old
-    return old.join(F.broadcast(keys), "Invoice", "left_semi")
+        return None
+    return F.broadcast(keys)
+
+
+def _earlier_of_batch(old: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return old if keys is None else old.join(keys, "Invoice", "left_semi")
 
 
-def _null_safe_anti(new: DataFrame, old: DataFrame | None, columns) -> DataFrame:
+def _null_safe_anti(new: DataFrame, old: DataFrame | None, columns, keys: DataFrame | None) -> DataFrame:
     if old is None:
         return new
-    old = _earlier_of_batch(new, old)
+    old = _earlier_of_batch(old, keys)
     cond = [new[c].eqNullSafe(old[c]) for c in columns]
     return new.join(old, cond, "left_anti")
 
@@ -131,16 +138,18 @@ def process_batch(raw: DataFrame, batch_id: int, tables: StreamTables) -> None:
         rule_counts = tagged.groupBy("reason").count().collect()
         kept_rows = next((r["count"] for r in rule_counts if r["reason"] is None), 0)
 
+        keys = _batch_invoices(raw)
         distinct_kept = clean_lines(raw)
         earlier_lines = _earlier(spark, tables.lines, batch_id, _LINES_SCHEMA)
-        new_lines = _null_safe_anti(distinct_kept, earlier_lines, SALES_COLUMNS)
-        _write_batch(new_lines, tables.lines, batch_id)
+        new_lines = _null_safe_anti(distinct_kept, earlier_lines, SALES_COLUMNS, keys)
+        written = Observation(f"lines-{batch_id}")
+        _write_batch(new_lines.observe(written, F.count(F.lit(1)).alias("n")), tables.lines, batch_id)
         stored = spark.read.parquet(f"{tables.lines}/{BATCH_COLUMN}={batch_id}")
 
         new_pairs = stored.select("StockCode", "Invoice").distinct()
         earlier_pairs = _earlier(spark, tables.pairs, batch_id, _PAIR_SCHEMA)
         if earlier_pairs is not None:
-            new_pairs = new_pairs.join(_earlier_of_batch(new_pairs, earlier_pairs), ["StockCode", "Invoice"], "left_anti")
+            new_pairs = new_pairs.join(_earlier_of_batch(earlier_pairs, keys), ["StockCode", "Invoice"], "left_anti")
         _write_batch(new_pairs, tables.pairs, batch_id)
         pairs = spark.read.parquet(f"{tables.pairs}/{BATCH_COLUMN}={batch_id}")
 
@@ -161,7 +170,7 @@ def process_batch(raw: DataFrame, batch_id: int, tables: StreamTables) -> None:
         if (batch_id + 1) % SNAPSHOT_EVERY == 0:
             _write_product_snapshot(spark, tables, batch_id)
 
-        new_count = stored.count()
+        new_count = int(written.get.get("n", 0))
         counts = {r["reason"]: r["count"] for r in rule_counts if r["reason"] is not None}
         rows = [(i + 1, s, int(counts.get(s, 0))) for i, s in enumerate(STAGES)]
         rows.append((len(STAGES) + 1, DUPLICATE_STAGE, int(kept_rows - new_count)))
