@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import cut_count, money, percent_of, segment_labels
-from ledgerlens.operators.ranking import product_revenue, rank_by_measure
+from ledgerlens.operators.ranking import product_revenue, rank_by_measure, rank_within_groups
 
 DEFAULT_FRACTION = 0.10
 # Products up to which the product -> segment table is broadcast to line-level joins.
@@ -376,34 +376,28 @@ def country_pareto(lines: DataFrame, fraction: float = DEFAULT_FRACTION) -> Data
 
     Lines are summed per (country, product, invoice) first, so a hot product
     or country folds map-side and the distinct order count needs no
-    ``Expand``.  The windows then run per country over one row per product
-    sold there, which the product count bounds, whatever the line count.
-    Ranks, shares and the top segment are relative to the country's products.
+    ``Expand``.  The ranking runs within each country with
+    ``rank_within_groups``, so a country holding most products spreads over
+    many tasks.  Ranks, shares and the top segment are relative to the
+    country's products.
     """
     top, rest = segment_labels(fraction)
     per_order = lines.groupBy("Country", "StockCode", "Invoice").agg(F.sum("LineRevenue").alias("_rev"))
     per_product = per_order.groupBy("Country", "StockCode").agg(
         F.sum("_rev").alias("_rev"), F.count(F.lit(1)).cast("long").alias("NumberOfOrders")
     )
+    ranked = rank_within_groups(per_product, "Country", "_rev", "StockCode")
     rev = F.col("_rev")
-    by_value = Window.partitionBy("Country").orderBy(rev.desc())
-    running = (
-        Window.partitionBy("Country")
-        .orderBy(rev.desc(), F.col("StockCode").asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    country = Window.partitionBy("Country")
-    rank = F.rank().over(by_value)
-    total = F.sum(rev).over(country)
-    return per_product.select(
+    total = F.col("GrandRevenue")
+    return ranked.select(
         "Country",
-        rank.cast("long").alias("RevenueRank"),
+        "RevenueRank",
         "StockCode",
         money(rev, 2).alias("TotalRevenue"),
         "NumberOfOrders",
         F.round(percent_of(rev, total), 4).alias("Revenue %"),
-        F.round(percent_of(F.sum(rev).over(running), total), 4).alias("Cumulative Revenue %"),
-        F.when(rank <= cut_count(F.count(F.lit(1)).over(country), fraction), F.lit(top))
+        F.round(percent_of(F.col("RunningRevenue"), total), 4).alias("Cumulative Revenue %"),
+        F.when(F.col("RevenueRank") <= cut_count(F.col("ProductCount"), fraction), F.lit(top))
         .otherwise(F.lit(rest))
         .alias("ParetoSegment"),
     )

@@ -200,3 +200,141 @@ def rank_directly(df: DataFrame, measure: str = "TotalRevenue", key: str = "Stoc
         F.count(F.lit(1)).over(everything).cast("long").alias("ProductCount"),
         F.sum(m).over(everything).alias("GrandRevenue"),
     )
+
+
+# (bucket, group) rows up to which the per-group bucket table is built on the driver.
+MAX_GROUP_BUCKET_ROWS = 200_000
+
+
+def _group_windows(df: DataFrame, group: str, measure: str, key: str, sum_type) -> DataFrame:
+    """Ranking columns within each group from windows partitioned by the group alone."""
+    m = F.col(measure)
+    by_value = Window.partitionBy(group).orderBy(m.desc())
+    in_order = Window.partitionBy(group).orderBy(m.desc(), F.col(key).asc())
+    everything = Window.partitionBy(group)
+    peers = Window.partitionBy(group, measure)
+    return df.select(
+        *df.columns,
+        F.rank().over(by_value).cast("long").alias("RevenueRank"),
+        F.row_number().over(in_order).cast("long").alias("Position"),
+        F.sum(m).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast(sum_type).alias("RunningRevenue"),
+        (F.sum(m).over(by_value.rangeBetween(Window.unboundedPreceding, 0)) - F.count(F.lit(1)).over(peers) * m)
+        .cast(sum_type)
+        .alias("GreaterRevenue"),
+        F.count(F.lit(1)).over(everything).cast("long").alias("ProductCount"),
+        F.sum(m).over(everything).cast(sum_type).alias("GrandRevenue"),
+    )
+
+
+def rank_within_groups(
+    df: DataFrame,
+    group: str,
+    measure: str = "TotalRevenue",
+    key: str = "StockCode",
+    buckets: int | None = None,
+) -> DataFrame:
+    """The columns of ``rank_by_measure``, computed within each value of ``group`` (nulls form one group).
+
+    Rows are range-partitioned on (group, measure desc, key asc), so a group
+    holding most rows spreads over many buckets like any other range.  One
+    row per (bucket, group) pair, at most buckets + groups rows, carries each
+    pair's count, sum and extreme measures to the driver, which derives what
+    earlier buckets of the same group contribute; that table is broadcast
+    back.  Beyond ``MAX_GROUP_BUCKET_ROWS`` pairs (very many groups, so each
+    is small), plain windows per group are used.
+    """
+    df = materialize(df)
+    m = F.col(measure)
+    spark = df.sparkSession
+    sum_type = df.select(F.sum(m)).schema[0].dataType
+    measure_type = df.schema[measure].dataType
+    group_type = df.schema[group].dataType
+    if buckets is None:
+        buckets = -(-df.count() // TARGET_BUCKET_ROWS)
+    buckets = max(1, min(int(buckets), MAX_BUCKETS))
+    if buckets == 1:
+        return _group_windows(df, group, measure, key, sum_type)
+    parted = materialize(
+        df.repartitionByRange(buckets, F.col(group).asc_nulls_first(), m.desc(), F.col(key).asc()).withColumn(
+            "_bucket", F.spark_partition_id()
+        )
+    )
+    summary = parted.groupBy("_bucket", group).agg(
+        F.count(F.lit(1)).alias("cnt"), F.sum(m).alias("total"), F.max(m).alias("top"), F.min(m).alias("low")
+    )
+    if summary.count() > MAX_GROUP_BUCKET_ROWS:
+        return _group_windows(df, group, measure, key, sum_type)
+    sequences: dict = {}
+    for r in summary.collect():
+        sequences.setdefault(r[group], []).append(r)
+    crossing = []
+    for entries in sequences.values():
+        entries.sort(key=lambda r: r["_bucket"])
+        crossing += [(a["_bucket"], a[group], a["low"]) for a, b in zip(entries, entries[1:]) if a["low"] == b["top"]]
+    at_low = {}
+    if crossing:
+        lows = spark.createDataFrame(
+            crossing,
+            StructType(
+                [StructField("_b", IntegerType()), StructField("_g", group_type), StructField("_low", measure_type)]
+            ),
+        )
+        hits = parted.join(
+            F.broadcast(lows), (F.col("_bucket") == F.col("_b")) & F.col(group).eqNullSafe(F.col("_g"))
+        ).where(m == F.col("_low"))
+        at_low = {(r["_b"], r["_g"]): r["n"] for r in hits.groupBy("_b", "_g").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = []
+    for g, entries in sequences.items():
+        n = sum(r["cnt"] for r in entries)
+        total = None
+        for r in entries:
+            total = r["total"] if total is None else total + r["total"]
+        prior_cnt, prior_sum = 0, None
+        for i, r in enumerate(entries):
+            ties = 0
+            for earlier in reversed(entries[:i]):
+                if earlier["low"] != r["top"]:
+                    break
+                ties += at_low.get((earlier["_bucket"], g), 0)
+                if earlier["top"] != earlier["low"]:
+                    break
+            rows.append((r["_bucket"], g, prior_cnt, prior_sum, ties, r["top"], n, total))
+            prior_cnt += r["cnt"]
+            prior_sum = r["total"] if prior_sum is None else prior_sum + r["total"]
+    schema = StructType(
+        [
+            StructField("_b", IntegerType()),
+            StructField("_g", group_type),
+            StructField("_prior_cnt", LongType()),
+            StructField("_prior_sum", sum_type),
+            StructField("_ties", LongType()),
+            StructField("_top", measure_type),
+            StructField("_n", LongType()),
+            StructField("_total", sum_type),
+        ]
+    )
+    table = spark.createDataFrame(rows, schema).withColumn(
+        "_prior_sum", F.coalesce(F.col("_prior_sum"), F.lit(0).cast(sum_type))
+    )
+    based = parted.join(
+        F.broadcast(table), (F.col("_bucket") == F.col("_b")) & F.col(group).eqNullSafe(F.col("_g"))
+    )
+    by_value = Window.partitionBy("_bucket", group).orderBy(m.desc())
+    peers_and_above = by_value.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy("_bucket", group).orderBy(m.desc(), F.col(key).asc())
+    running = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local_rank = F.rank().over(by_value)
+    ge_count = F.count(F.lit(1)).over(peers_and_above)
+    ge_sum = F.sum(m).over(peers_and_above)
+    earlier_ties = F.when(m == F.col("_top"), F.col("_ties")).otherwise(F.lit(0).cast("long"))
+    return based.select(
+        *df.columns,
+        (F.col("_prior_cnt") - earlier_ties + local_rank).cast("long").alias("RevenueRank"),
+        (F.col("_prior_cnt") + F.row_number().over(in_order)).cast("long").alias("Position"),
+        (F.col("_prior_sum") + F.sum(m).over(running)).cast(sum_type).alias("RunningRevenue"),
+        (F.col("_prior_sum") - earlier_ties * m + ge_sum - (ge_count - local_rank + 1) * m)
+        .cast(sum_type)
+        .alias("GreaterRevenue"),
+        F.col("_n").alias("ProductCount"),
+        F.col("_total").alias("GrandRevenue"),
+    )

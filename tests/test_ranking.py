@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ranking import _range_buckets, rank_by_measure, rank_directly
+from ledgerlens.operators.ranking import _range_buckets, rank_by_measure, rank_directly, rank_within_groups
 
 COLUMNS = ["StockCode", "RevenueRank", "Position", "RunningRevenue", "GreaterRevenue", "ProductCount", "GrandRevenue"]
 
@@ -48,3 +48,34 @@ def test_large_tie_group_spans_buckets(spark):
     tied = spread.where(F.col("TotalRevenue") == Decimal("5.00")).groupBy("_bucket").count().collect()
     assert len(tied) >= 2
     assert max(r["count"] for r in tied) < 150
+
+
+def _grouped_frame(spark, values, groups):
+    rows = [(g, f"P{i:04d}", Decimal(v).scaleb(-2)) for i, (v, g) in enumerate(zip(values, groups))]
+    return spark.createDataFrame(rows, "Country string, StockCode string, TotalRevenue decimal(38,4)")
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    data=st.lists(
+        st.tuples(st.integers(min_value=0, max_value=6), st.sampled_from(["UK", "UK", "UK", "France", None])),
+        min_size=1,
+        max_size=80,
+    ),
+    buckets=st.integers(min_value=2, max_value=9),
+)
+def test_grouped_ranking_equals_group_windows(spark, data, buckets):
+    df = _grouped_frame(spark, [v for v, _ in data], [g for _, g in data])
+    cols = ["Country"] + COLUMNS
+    got = sorted((tuple(r[c] for c in cols) for r in rank_within_groups(df, "Country", buckets=buckets).collect()), key=repr)
+    want = sorted((tuple(r[c] for c in cols) for r in rank_within_groups(df, "Country", buckets=1).collect()), key=repr)
+    assert got == want
+
+
+def test_grouped_direct_form_matches_global_ranking_per_group(spark):
+    df = _grouped_frame(spark, [5, 5, 3, 9, 1, 5, 2], ["UK", "UK", "UK", "FR", "FR", None, None])
+    grouped = {(r["Country"], r["StockCode"]): (r["RevenueRank"], r["RunningRevenue"]) for r in rank_within_groups(df, "Country", buckets=1).collect()}
+    for country in ("UK", "FR", None):
+        part = df.where(F.col("Country").eqNullSafe(F.lit(country)))
+        for r in rank_directly(part).collect():
+            assert grouped[(country, r["StockCode"])] == (r["RevenueRank"], r["RunningRevenue"])
