@@ -23,16 +23,8 @@ SEGMENT_BROADCAST_LIMIT = 1_000_000
 SECOND_YEAR_START = "2010-12-01 00:00:00"
 
 
-def ranked_products(lines: DataFrame, fraction: float = DEFAULT_FRACTION, buckets: int | None = None) -> DataFrame:
-    """Product aggregate with rank, shares and segment, all unrounded.
-
-    Columns: the product aggregate, ``RevenueRank``, ``Position``,
-    ``RunningRevenue``, ``GreaterRevenue``, ``ProductCount``,
-    ``GrandRevenue``, ``RevenuePct``, ``CumulativeRevenuePct`` and
-    ``ParetoSegment`` (top when rank <= ceil(fraction x products)).
-    """
+def _with_shares(ranked: DataFrame, fraction: float) -> DataFrame:
     top, rest = segment_labels(fraction)
-    ranked = rank_by_measure(product_revenue(lines), "TotalRevenue", "StockCode", buckets)
     return ranked.withColumns(
         {
             "RevenuePct": percent_of(F.col("TotalRevenue"), F.col("GrandRevenue")),
@@ -44,9 +36,31 @@ def ranked_products(lines: DataFrame, fraction: float = DEFAULT_FRACTION, bucket
     )
 
 
-def detail_columns(ranked: DataFrame) -> DataFrame:
-    """The nine display columns of the Pareto detail, rounded for output."""
-    return ranked.select(
+def ranked_products(lines: DataFrame, fraction: float = DEFAULT_FRACTION, buckets: int | None = None) -> DataFrame:
+    """Product aggregate with rank, shares and segment, all unrounded.
+
+    Columns: the product aggregate, ``RevenueRank``, ``Position``,
+    ``RunningRevenue``, ``GreaterRevenue``, ``ProductCount``,
+    ``GrandRevenue``, ``RevenuePct``, ``CumulativeRevenuePct`` and
+    ``ParetoSegment`` (top when rank <= ceil(fraction x products)).
+    """
+    ranked = rank_by_measure(product_revenue(lines), "TotalRevenue", "StockCode", buckets)
+    return _with_shares(ranked, fraction)
+
+
+def ranked_products_by(lines: DataFrame, group: str, fraction: float = DEFAULT_FRACTION) -> DataFrame:
+    """The columns of ``ranked_products`` within each value of ``group``, which leads the columns.
+
+    One aggregation over the lines yields every (group, product) row, and the
+    ranking runs within groups, so counts, shares and segments are relative
+    to the group's own products.
+    """
+    ranked = rank_within_groups(product_revenue(lines, by=(group,)), group, "TotalRevenue", "StockCode")
+    return _with_shares(ranked, fraction)
+
+
+def _detail_exprs() -> list[Column]:
+    return [
         F.col("RevenueRank"),
         F.col("StockCode"),
         F.col("ProductDescription"),
@@ -56,7 +70,12 @@ def detail_columns(ranked: DataFrame) -> DataFrame:
         F.round(F.col("RevenuePct"), 4).alias("Revenue %"),
         F.round(F.col("CumulativeRevenuePct"), 4).alias("Cumulative Revenue %"),
         F.col("ParetoSegment"),
-    )
+    ]
+
+
+def detail_columns(ranked: DataFrame) -> DataFrame:
+    """The nine display columns of the Pareto detail, rounded for output."""
+    return ranked.select(*_detail_exprs())
 
 
 def pareto_ranking(lines: DataFrame, fraction: float = DEFAULT_FRACTION, buckets: int | None = None) -> DataFrame:
@@ -347,15 +366,15 @@ def pareto_by_year(lines: DataFrame, fraction: float = DEFAULT_FRACTION, split:
     """Pareto detail per trading year (``year`` 1 before ``split``, 2 from it).
 
     Lines without a date belong to neither year.  Each year is ranked on its
-    own, so shares and segments are relative to that year's products.
+    own, so shares and segments are relative to that year's products; both
+    years come from one aggregation and one ranking within years.
     """
     boundary = F.lit(split).cast("timestamp_ntz")
-    dated = lines.where(F.col("InvoiceDate").isNotNull())
-    first = detail_columns(ranked_products(dated.where(F.col("InvoiceDate") < boundary), fraction))
-    second = detail_columns(ranked_products(dated.where(F.col("InvoiceDate") >= boundary), fraction))
-    return first.select(F.lit(1).cast("long").alias("year"), "*").unionByName(
-        second.select(F.lit(2).cast("long").alias("year"), "*")
+    date = F.col("InvoiceDate")
+    dated = lines.where(date.isNotNull()).withColumn(
+        "year", F.when(date < boundary, F.lit(1)).otherwise(F.lit(2)).cast("long")
     )
+    return ranked_products_by(dated, "year", fraction).select("year", *_detail_exprs())
 
 
 def segment_migration(lines: DataFrame, fraction: float = DEFAULT_FRACTION, split: str = SECOND_YEAR_START) -> DataFrame:

@@ -32,7 +32,7 @@ MAX_BUCKETS = 4096
 TARGET_BUCKET_ROWS = 200_000
 
 
-def product_revenue(lines: DataFrame) -> DataFrame:
+def product_revenue(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per product: greatest description, units, exact revenue and distinct orders.
 
     Numbers come from a hash aggregate over (StockCode, Invoice), which also
@@ -40,24 +40,27 @@ def product_revenue(lines: DataFrame) -> DataFrame:
     product's rows fold map-side.  The description, a string ``max`` that
     Spark can only sort-aggregate, is taken over the distinct
     (StockCode, Description) pairs, a far smaller set than the lines.
+    ``by`` names extra grouping columns placed before ``StockCode``, such as
+    a year, for one row per (group, product).
     """
-    per_order = lines.groupBy("StockCode", "Invoice").agg(
+    keys = [*by, "StockCode"]
+    per_order = lines.groupBy(*keys, "Invoice").agg(
         F.sum("Quantity").alias("_units"), F.sum("LineRevenue").alias("_rev")
     )
-    numbers = per_order.groupBy("StockCode").agg(
+    numbers = per_order.groupBy(*keys).agg(
         F.sum("_units").cast("long").alias("TotalUnitsSold"),
         F.sum("_rev").cast("decimal(38,4)").alias("TotalRevenue"),
         F.count(F.lit(1)).cast("long").alias("NumberOfOrders"),
     )
     descriptions = (
         lines.where(F.col("Description").isNotNull())
-        .select("StockCode", "Description")
+        .select(*keys, "Description")
         .distinct()
-        .groupBy("StockCode")
+        .groupBy(*keys)
         .agg(F.max("Description").alias("ProductDescription"))
     )
-    return numbers.join(descriptions, "StockCode", "left").select(
-        "StockCode", "ProductDescription", "TotalUnitsSold", "TotalRevenue", "NumberOfOrders"
+    return numbers.join(descriptions, keys, "left").select(
+        *keys, "ProductDescription", "TotalUnitsSold", "TotalRevenue", "NumberOfOrders"
     )
 
 
