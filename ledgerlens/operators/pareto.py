@@ -420,3 +420,37 @@ def country_pareto(lines: DataFrame, fraction: float = DEFAULT_FRACTION) -> Data
         .otherwise(F.lit(rest))
         .alias("ParetoSegment"),
     )
+
+
+def customer_concentration(lines: DataFrame, fraction: float = DEFAULT_FRACTION, buckets: int | None = None) -> DataFrame:
+    """Pareto ranking of customers by spend: rank, shares and segment, sorted by rank.
+
+    The product analysis turned to buyers: which share of customers brings
+    which share of revenue.  Lines are summed per (customer, invoice) first,
+    so a customer holding a large part of the lines folds map-side and the
+    distinct order count needs no ``Expand``; the ranking is the distributed
+    ``rank_by_measure`` keyed by customer number, so no step gathers all
+    customers in one task.  Lines without a customer number are left out,
+    since no customer can be ranked for them.
+    """
+    per_order = (
+        lines.where(F.col("CustomerID").isNotNull())
+        .groupBy("CustomerID", "Invoice")
+        .agg(F.sum("Quantity").alias("_units"), F.sum("LineRevenue").alias("_rev"))
+    )
+    customers = per_order.groupBy("CustomerID").agg(
+        F.sum("_units").cast("long").alias("TotalUnitsBought"),
+        F.sum("_rev").cast("decimal(38,4)").alias("TotalRevenue"),
+        F.count("Invoice").cast("long").alias("NumberOfOrders"),
+    )
+    ranked = _with_shares(rank_by_measure(customers, "TotalRevenue", "CustomerID", buckets), fraction)
+    return ranked.select(
+        "RevenueRank",
+        "CustomerID",
+        "TotalUnitsBought",
+        money(F.col("TotalRevenue"), 2).alias("TotalRevenue"),
+        "NumberOfOrders",
+        F.round(F.col("RevenuePct"), 4).alias("Revenue %"),
+        F.round(F.col("CumulativeRevenuePct"), 4).alias("Cumulative Revenue %"),
+        "ParetoSegment",
+    ).orderBy("RevenueRank", "CustomerID")

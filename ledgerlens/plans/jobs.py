@@ -110,6 +110,10 @@ def country_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     return pareto.country_pareto(sales_lines(spark, data_dir))
 
 
+def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pareto.customer_concentration(sales_lines(spark, data_dir))
+
+
 def concentration_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return pareto.concentration_curve_points(sales_lines(spark, data_dir))
 
