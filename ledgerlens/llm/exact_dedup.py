@@ -46,14 +46,15 @@ def golomb_decode(unary: bytes, low: bytes, count: int, width: int) -> np.ndarra
     return np.cumsum(gaps, dtype=np.uint64)
 
 
-def _owner_of(prints: np.ndarray, owners: int) -> np.ndarray:
+def owner_of(prints: np.ndarray, owners: int) -> np.ndarray:
+    """The owner of each fingerprint; every owner has an equal range."""
     return ((prints >> np.uint64(32)) * np.uint64(owners)) >> np.uint64(32)
 
 
 def coded_lists(prints: np.ndarray, sender: int, owners: int) -> pd.DataFrame:
     """One coded list of distinct fingerprints for each owner, with a bit for those the sender has twice."""
     prints, copies = np.unique(prints, return_counts=True)
-    owner, out = _owner_of(prints, owners), []
+    owner, out = owner_of(prints, owners), []
     for o in np.unique(owner):
         mine = owner == o
         own = prints[mine]
@@ -98,7 +99,7 @@ def _suspects(owners: int):
     def run(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         values = rows["print"].to_numpy().view(np.uint64)
         prints = np.unique(values)
-        owner, flagged = _owner_of(prints, owners), np.zeros(len(prints), bool)
+        owner, flagged = owner_of(prints, owners), np.zeros(len(prints), bool)
         for a in answers.itertuples():
             mine = owner == a.owner
             flagged[mine] = np.unpackbits(np.frombuffer(a.bitmap, np.uint8))[: mine.sum()].astype(bool)
