@@ -65,32 +65,5 @@ SALES_SCHEMA = StructType(
     ]
 )
 
-# Tokens a delivered file uses for a missing value (an empty field is missing too).
-NULL_TOKENS = (
-    "",
-    "NA",
-    "N/A",
-    "n/a",
-    "nan",
-    "NaN",
-    "-nan",
-    "-NaN",
-    "NULL",
-    "null",
-    "None",
-    "<NA>",
-    "#NA",
-    "#N/A",
-    "#N/A N/A",
-    "1.#IND",
-    "-1.#IND",
-    "1.#QNAN",
-    "-1.#QNAN",
-)
-
 # Names of the two yearly sheets a delivered workbook must hold.
 YEAR_SHEETS = ("Year 2009-2010", "Year 2010-2011")
-
-# Pareto segment labels for the default 10% cut.
-TOP_SEGMENT = "Top 10%"
-REST_SEGMENT = "Remaining 90%"

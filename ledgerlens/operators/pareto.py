@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import cut_count, money, percent_of, segment_labels
-from ledgerlens.operators.ranking import product_revenue, rank_by_measure, rank_within_groups
+from ledgerlens.operators.ranking import PRODUCT_FIGURES, product_revenue, rank_by_measure, rank_within_groups
 
 DEFAULT_FRACTION = 0.10
 # Products up to which the product -> segment table is broadcast to line-level joins.
@@ -23,6 +23,11 @@ SEGMENT_BROADCAST_LIMIT = 1_000_000
 SECOND_YEAR_START = "2010-12-01 00:00:00"
 
 
+# Figures for reports that use revenue alone, and for those that leave out the description.
+REVENUE = ("TotalRevenue",)
+NUMBERS = ("TotalUnitsSold", "TotalRevenue", "NumberOfOrders")
+
+
 def _with_shares(ranked: DataFrame, fraction: float) -> DataFrame:
     top, rest = segment_labels(fraction)
     return ranked.withColumns(
@@ -36,7 +41,12 @@ def _with_shares(ranked: DataFrame, fraction: float) -> DataFrame:
     )
 
 
-def ranked_products(lines: DataFrame, fraction: float = DEFAULT_FRACTION, buckets: int | None = None) -> DataFrame:
+def ranked_products(
+    lines: DataFrame,
+    fraction: float = DEFAULT_FRACTION,
+    buckets: int | None = None,
+    figures: tuple[str, ...] = PRODUCT_FIGURES,
+) -> DataFrame:
     """Product aggregate with rank, shares and segment, all unrounded.
 
     Columns: the product aggregate, ``RevenueRank``, ``Position``,
@@ -44,18 +54,20 @@ def ranked_products(lines: DataFrame, fraction: float = DEFAULT_FRACTION, bucket
     ``GrandRevenue``, ``RevenuePct``, ``CumulativeRevenuePct`` and
     ``ParetoSegment`` (top when rank <= ceil(fraction x products)).
     """
-    ranked = rank_by_measure(product_revenue(lines), "TotalRevenue", "StockCode", buckets)
+    ranked = rank_by_measure(product_revenue(lines, figures=figures), "TotalRevenue", "StockCode", buckets)
     return _with_shares(ranked, fraction)
 
 
-def ranked_products_by(lines: DataFrame, group: str, fraction: float = DEFAULT_FRACTION) -> DataFrame:
+def ranked_products_by(
+    lines: DataFrame, group: str, fraction: float = DEFAULT_FRACTION, figures: tuple[str, ...] = PRODUCT_FIGURES
+) -> DataFrame:
     """The columns of ``ranked_products`` within each value of ``group``, which leads the columns.
 
     One aggregation over the lines yields every (group, product) row, and the
     ranking runs within groups, so counts, shares and segments are relative
     to the group's own products.
     """
-    ranked = rank_within_groups(product_revenue(lines, by=(group,)), group, "TotalRevenue", "StockCode")
+    ranked = rank_within_groups(product_revenue(lines, by=(group,), figures=figures), group, "TotalRevenue", "StockCode")
     return _with_shares(ranked, fraction)
 
 
@@ -73,9 +85,9 @@ def _detail_exprs() -> list[Column]:
     ]
 
 
-def detail_columns(ranked: DataFrame) -> DataFrame:
-    """The nine display columns of the Pareto detail, rounded for output."""
-    return ranked.select(*_detail_exprs())
+def detail_columns(ranked: DataFrame, *more: str) -> DataFrame:
+    """The nine display columns of the Pareto detail, rounded for output, and any ``more`` of ``ranked``."""
+    return ranked.select(*_detail_exprs(), *more)
 
 
 def pareto_ranking(lines: DataFrame, fraction: float = DEFAULT_FRACTION, buckets: int | None = None) -> DataFrame:
@@ -118,13 +130,13 @@ def segment_summary(ranked: DataFrame) -> DataFrame:
 
 def pareto_summary(lines: DataFrame, fraction: float = DEFAULT_FRACTION) -> DataFrame:
     """One row per non-empty segment, top segment first."""
-    return segment_summary(ranked_products(lines, fraction))
+    return segment_summary(ranked_products(lines, fraction, figures=NUMBERS))
 
 
 def pareto_curve(lines: DataFrame) -> DataFrame:
     """Chart data: position, product, revenue (bars) and cumulative share (line)."""
     return (
-        ranked_products(lines)
+        ranked_products(lines, figures=REVENUE)
         .select(
             "Position",
             "StockCode",
@@ -163,24 +175,18 @@ def segment_table(ranked: DataFrame) -> tuple[DataFrame, bool]:
     return segments, False
 
 
-def line_segments(lines: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Lines with their product's segment; a shuffle join only beyond the broadcast limit."""
-    segments, _ = segment_table(ranked)
-    return lines.join(segments, "StockCode")
-
-
-def revenue_pivot(lines: DataFrame, rows=("Country",), column: str = "ParetoSegment", values=None) -> DataFrame:
-    """Revenue per row group and segment, as a pivot table (exact sums rounded to 2).
+def revenue_pivot(lines: DataFrame, rows=("Country",), column: str = "ParetoSegment", values=None, measure: str = "LineRevenue") -> DataFrame:
+    """Revenue, or another ``measure``, per row group and segment, as a pivot table (exact sums rounded to 2).
 
     Lines are summed per (row group, product) first, so the join with the
     segments moves one row per pair, and a product holding many lines
     collapses before any shuffle.
     """
-    ranked = ranked_products(lines)
+    ranked = ranked_products(lines, figures=REVENUE)
     if values is None:
         values = list(segment_labels(DEFAULT_FRACTION))
     keys = [c for c in dict.fromkeys([*rows, column]) if c in lines.columns and c != "StockCode"]
-    per_product = lines.groupBy(*keys, "StockCode").agg(F.sum("LineRevenue").alias("_rev"))
+    per_product = lines.groupBy(*keys, "StockCode").agg(F.sum(measure).alias("_rev"))
     joined = per_product.join(segment_table(ranked)[0], "StockCode")
     return joined.groupBy(*rows).pivot(column, list(values)).agg(F.round(F.sum("_rev"), 2).cast("double"))
 
@@ -192,7 +198,7 @@ def segment_customer_reach(lines: DataFrame, fraction: float = DEFAULT_FRACTION)
     counted in one pass.  Otherwise each count starts from pairs deduplicated
     per product, so the join never shuffles a product's raw lines.
     """
-    segments, broadcast = segment_table(ranked_products(lines, fraction))
+    segments, broadcast = segment_table(ranked_products(lines, fraction, figures=REVENUE))
     if broadcast:
         return lines.join(segments, "StockCode").groupBy("ParetoSegment").agg(
             F.count_distinct("CustomerID").cast("long").alias("Customers"),
@@ -225,7 +231,7 @@ def customer_segment_mix(lines: DataFrame, fraction: float = DEFAULT_FRACTION) -
     Lines are summed per (customer, product) before the segment join.
     """
     top, _ = segment_labels(fraction)
-    segments, _ = segment_table(ranked_products(lines, fraction))
+    segments, _ = segment_table(ranked_products(lines, fraction, figures=REVENUE))
     per_product = lines.groupBy("CustomerID", "StockCode").agg(F.sum("LineRevenue").alias("_rev"))
     joined = per_product.join(segments, "StockCode")
     is_top = F.col("ParetoSegment") == top
@@ -243,7 +249,7 @@ def customer_segment_mix(lines: DataFrame, fraction: float = DEFAULT_FRACTION) -
 
 def single_order_products(lines: DataFrame, fraction: float = DEFAULT_FRACTION) -> DataFrame:
     """Products whose lines all carry one invoice, with their rank and segment."""
-    ranked = ranked_products(lines, fraction).where(F.col("NumberOfOrders") == 1)
+    ranked = ranked_products(lines, fraction, figures=NUMBERS).where(F.col("NumberOfOrders") == 1)
     invoices = lines.groupBy("StockCode").agg(
         F.min("Invoice").alias("Invoice"), F.max("Invoice").alias("_last")
     ).where(F.col("Invoice") == F.col("_last"))
@@ -259,7 +265,7 @@ def single_order_products(lines: DataFrame, fraction: float = DEFAULT_FRACTION)
 
 def concentration_curve_points(lines: DataFrame, fractions=(0.01, 0.05, 0.10, 0.20, 0.50)) -> DataFrame:
     """For each top fraction f: cut = ceil(f x products), products and revenue share within it."""
-    ranked = rank_by_measure(product_revenue(lines))
+    ranked = rank_by_measure(product_revenue(lines, figures=REVENUE))
     aggs = [F.first("ProductCount").alias("_n"), F.first("GrandRevenue").alias("_total")]
     for i, f in enumerate(fractions):
         within = F.col("RevenueRank") <= cut_count(F.col("ProductCount"), f)
@@ -292,7 +298,7 @@ def revenue_share_cutoff(lines: DataFrame, thresholds=(50, 80, 95)) -> DataFrame
     k is the number of positions whose preceding running revenue is still
     below the threshold, which does not depend on how ties are ordered.
     """
-    ranked = rank_by_measure(product_revenue(lines))
+    ranked = rank_by_measure(product_revenue(lines, figures=REVENUE))
     prior = F.col("RunningRevenue") - F.col("TotalRevenue")
     total = F.col("GrandRevenue")
     aggs = [F.first("ProductCount").alias("_n"), F.first("GrandRevenue").alias("_total")]
@@ -320,15 +326,15 @@ def revenue_share_cutoff(lines: DataFrame, thresholds=(50, 80, 95)) -> DataFrame
 
 def abc_classification(lines: DataFrame, a_limit: float = 80, b_limit: float = 95) -> DataFrame:
     """Class A, B or C by the revenue share of all strictly larger products."""
-    ranked = rank_by_measure(product_revenue(lines))
+    ranked = rank_by_measure(product_revenue(lines, figures=REVENUE))
     prior = percent_of(F.col("GreaterRevenue"), F.col("GrandRevenue"))
     return ranked.select(
         "StockCode",
         money(F.col("TotalRevenue"), 2).alias("TotalRevenue"),
         prior.alias("prior_share"),
         F.when(prior.isNull(), F.lit(None).cast("string"))
-        .when(prior < a_limit, F.lit("A"))
-        .when(prior < b_limit, F.lit("B"))
+        .when(_threshold_reached(F.col("GreaterRevenue"), F.col("GrandRevenue"), a_limit), F.lit("A"))
+        .when(_threshold_reached(F.col("GreaterRevenue"), F.col("GrandRevenue"), b_limit), F.lit("B"))
         .otherwise(F.lit("C"))
         .alias("class"),
     )
@@ -340,7 +346,7 @@ def revenue_concentration_index(lines: DataFrame, fraction: float = DEFAULT_FRAC
     With x ascending, sum(i x_i) = (n + 1) T - sum(p x) where p is the
     descending position, so the descending ranking serves the Gini too.
     """
-    ranked = ranked_products(lines, fraction)
+    ranked = ranked_products(lines, fraction, figures=REVENUE)
     top, _ = segment_labels(fraction)
     x = F.col("TotalRevenue").cast("double")
     agg = ranked.agg(

@@ -32,7 +32,11 @@ MAX_BUCKETS = 4096
 TARGET_BUCKET_ROWS = 200_000
 
 
-def product_revenue(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+# What is known of a product besides its code, in output order.
+PRODUCT_FIGURES = ("ProductDescription", "TotalUnitsSold", "TotalRevenue", "NumberOfOrders")
+
+
+def product_revenue(lines: DataFrame, by: tuple[str, ...] = (), figures: tuple[str, ...] = PRODUCT_FIGURES) -> DataFrame:
     """Per product: greatest description, units, exact revenue and distinct orders.
 
     Numbers come from a hash aggregate over (StockCode, Invoice), which also
@@ -41,9 +45,18 @@ def product_revenue(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     Spark can only sort-aggregate, is taken over the distinct
     (StockCode, Description) pairs, a far smaller set than the lines.
     ``by`` names extra grouping columns placed before ``StockCode``, such as
-    a year, for one row per (group, product).
+    a year, for one row per (group, product).  ``figures`` names the columns
+    that a report uses: without the orders, lines fold to one row per product
+    and task, and without the description they are read once.
     """
     keys = [*by, "StockCode"]
+    columns = [*keys, *[c for c in PRODUCT_FIGURES if c in figures]]
+    if "NumberOfOrders" not in figures:
+        numbers = lines.groupBy(*keys).agg(
+            F.sum("Quantity").cast("long").alias("TotalUnitsSold"),
+            F.sum("LineRevenue").cast("decimal(38,4)").alias("TotalRevenue"),
+        )
+        return _described(numbers, lines, keys, figures).select(*columns)
     per_order = lines.groupBy(*keys, "Invoice").agg(
         F.sum("Quantity").alias("_units"), F.sum("LineRevenue").alias("_rev")
     )
@@ -52,6 +65,13 @@ def product_revenue(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         F.sum("_rev").cast("decimal(38,4)").alias("TotalRevenue"),
         F.count(F.lit(1)).cast("long").alias("NumberOfOrders"),
     )
+    return _described(numbers, lines, keys, figures).select(*columns)
+
+
+def _described(numbers: DataFrame, lines: DataFrame, keys: list[str], figures: tuple[str, ...]) -> DataFrame:
+    """``numbers`` with each product's description, when it is wanted."""
+    if "ProductDescription" not in figures:
+        return numbers
     descriptions = (
         lines.where(F.col("Description").isNotNull())
         .select(*keys, "Description")
@@ -59,9 +79,7 @@ def product_revenue(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         .groupBy(*keys)
         .agg(F.max("Description").alias("ProductDescription"))
     )
-    return numbers.join(descriptions, keys, "left").select(
-        *keys, "ProductDescription", "TotalUnitsSold", "TotalRevenue", "NumberOfOrders"
-    )
+    return numbers.join(descriptions, keys, "left")
 
 
 def _range_buckets(df: DataFrame, measure: str, key: str, buckets: int, sum_type) -> DataFrame:

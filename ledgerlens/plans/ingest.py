@@ -56,13 +56,21 @@ def stored_rows(raw: DataFrame, date_format: str | None = None) -> DataFrame:
 
 
 def load_lines(
-    raw: DataFrame, table_path: str, rejected_files: DataFrame | None = None, date_format: str | None = None
+    raw: DataFrame,
+    table_path: str,
+    rejected_files: DataFrame | None = None,
+    date_format: str | None = None,
+    cut_seconds: bool = True,
 ) -> LoadReport:
-    """Clean raw lines and replace the stored table with them; count while writing."""
+    """Clean raw lines and replace the stored table with them; count while writing.
+
+    ``cut_seconds`` drops fractions of a second from stored dates.
+    """
     loaded = Observation("rows_loaded")
     kept = Observation("rows_kept")
     counted = raw.observe(loaded, F.count(F.lit(1)).alias("n"))
-    rows = stored_rows(counted, date_format).observe(kept, F.count(F.lit(1)).alias("n"))
+    clean = stored_rows(counted, date_format) if cut_seconds else clean_lines(counted, date_format)
+    rows = clean.observe(kept, F.count(F.lit(1)).alias("n"))
     replace_table(rows, table_path)
     table = read_table(raw.sparkSession, table_path)
     return LoadReport(
@@ -74,6 +82,16 @@ def load_lines(
     )
 
 
+def write_report(report: LoadReport, path: str) -> None:
+    """Write what a load did as three small datasets under the new folder ``path``: counts, profile, rejected files."""
+    spark = report.table.sparkSession
+    counts = [(report.rows_loaded, report.rows_kept, report.rows_removed)]
+    spark.createDataFrame(counts, "rows_loaded long, rows_kept long, rows_removed long").write.parquet(f"{path}/counts")
+    report.profile.write.parquet(f"{path}/profile")
+    if report.rejected_files is not None:
+        report.rejected_files.write.parquet(f"{path}/rejected_files")
+
+
 def ingest_csv_files(
     files: DataFrame, table_path: str, encoding: str = CSV_ENCODING, date_format: str | None = None
 ) -> LoadReport:
@@ -98,14 +116,11 @@ def _require_year_sheets(files: DataFrame, sheets) -> None:
     summary = headers.agg(
         F.count_if(~F.col("present")).alias("absent"),
         F.min(F.when(~F.col("present"), F.concat_ws(": ", "path", "sheet"))).alias("example"),
-        F.array_distinct(F.flatten(F.collect_set(F.coalesce("header", F.array().cast("array<string>"))))).alias(
-            "names"
-        ),
+        *[F.count_if(F.array_contains("header", c)).alias(c) for c in REQUIRED_SOURCE_COLUMNS],
     ).first()
     if summary["absent"]:
         raise ValueError(f"{summary['absent']} year sheet(s) missing, e.g. {summary['example']}")
-    names = set(summary["names"] or [])
-    missing = [c for c in REQUIRED_SOURCE_COLUMNS if c not in names]
+    missing = [c for c in REQUIRED_SOURCE_COLUMNS if not summary[c]]
     if missing:
         raise ValueError(f"missing required columns: {', '.join(missing)}")
 
@@ -120,7 +135,7 @@ def ingest_workbooks(files: DataFrame, table_path: str, sheets=YEAR_SHEETS) -> L
     books = workbook_files(files)
     _require_year_sheets(books, sheets)
     lines = sheet_lines(books, sheets).select(*RAW_COLUMNS)
-    return load_lines(lines, table_path)
+    return load_lines(lines, table_path, cut_seconds=False)
 
 
 def preferred_lines(files: DataFrame, sheets=YEAR_SHEETS) -> tuple[DataFrame, DataFrame]:

@@ -59,8 +59,8 @@ def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine: write the rejected raw lines with their reason, return them as stored."""
-    path = storage.workspace(spark, "rejected-lines")
+    """Quarantine: write the rejected raw lines with their reason beside the sales table, return them as stored."""
+    path = f"{storage.workspace(spark, 'sales-table')}.rejected"
     rejected = cleaning.rejected_lines(raw_lines(spark, data_dir))
     rejected.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -98,8 +98,9 @@ def revenue_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_order_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole ranking, with a flag on top-segment products sold in a single order."""
     flagged = pareto.flag_bulk_orders(pareto.ranked_products(sales_lines(spark, data_dir)))
-    return pareto.detail_columns(flagged.where("IsBulkOutlier"))
+    return pareto.detail_columns(flagged, "IsBulkOutlier")
 
 
 def pareto_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +189,14 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.approx_top_products(sales_lines(spark, data_dir))
 
 
+
+def sliced_country_pareto(
+    spark: SparkSession, data_dir: str, countries: tuple[str, ...] = ("United Kingdom", "France")
+) -> DataFrame:
+    """The country rankings of the chosen countries, as a dashboard slicer shows them."""
+    return pareto.slice_by(country_pareto(spark, data_dir), {"Country": countries})
+
+
 # ---- stored table: layout, lookups, SQL ------------------------------------------------------
 
 
@@ -196,11 +205,17 @@ def store_lookup_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.store_lookup_layout(sales_lines(spark, data_dir), path)
 
 
+def _first(rows: DataFrame):
+    """The first value of the first row; null, which matches no line, for an empty table."""
+    row = rows.first()
+    return row[0] if row else None
+
+
 def invoice_lookup(spark: SparkSession, data_dir: str, invoice: str | None = None) -> DataFrame:
     """Lines of one invoice; by default the invoice of the table's greatest line revenue."""
     lines = sales_lines(spark, data_dir)
     if invoice is None:
-        invoice = lines.orderBy(F.desc("LineRevenue"), "Invoice").select("Invoice").first()[0]
+        invoice = _first(lines.orderBy(F.desc("LineRevenue"), "Invoice").select("Invoice"))
     return storage.invoice_lookup(spark, lines, invoice)
 
 
@@ -208,7 +223,7 @@ def customer_lookup(spark: SparkSession, data_dir: str, customer: int | None = N
     """Lines of one customer; by default the customer with the most lines."""
     lines = sales_lines(spark, data_dir)
     if customer is None:
-        customer = lines.groupBy("CustomerID").count().orderBy(F.desc("count"), "CustomerID").first()[0]
+        customer = _first(lines.groupBy("CustomerID").count().orderBy(F.desc("count"), "CustomerID"))
     return storage.customer_lookup(spark, lines, customer)
 
 
@@ -216,7 +231,7 @@ def product_lookup(spark: SparkSession, data_dir: str, code: str | None = None)
     """Lines of one product; by default the most frequent code, the hottest key."""
     lines = sales_lines(spark, data_dir)
     if code is None:
-        code = lines.groupBy("StockCode").count().orderBy(F.desc("count"), "StockCode").first()[0]
+        code = _first(lines.groupBy("StockCode").count().orderBy(F.desc("count"), "StockCode"))
     return storage.product_lookup(spark, lines, code)
 
 
@@ -231,14 +246,20 @@ def sql_over_transactions(spark: SparkSession, data_dir: str, sql: str = DEFAULT
 # ---- ingest of delivered files ------------------------------------------------------------------
 
 
+def _reported(report: ingest.LoadReport, path: str) -> DataFrame:
+    """The stored table, once the load's report lies beside it."""
+    ingest.write_report(report, f"{path}.load")
+    return report.table
+
+
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = storage.workspace(spark, "sales-table")
-    return ingest.ingest_csv_files(source_files(spark, data_dir), path).table
+    return _reported(ingest.ingest_csv_files(source_files(spark, data_dir), path), path)
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     path = storage.workspace(spark, "sales-table")
-    return ingest.ingest_workbooks(source_files(spark, data_dir), path).table
+    return _reported(ingest.ingest_workbooks(source_files(spark, data_dir), path), path)
 
 
 def ingest_preferred_sources(spark: SparkSession, data_dir: str) -> DataFrame:

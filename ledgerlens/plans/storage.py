@@ -163,19 +163,19 @@ def stored_table(spark: SparkSession, table) -> DataFrame:
 def invoice_lookup(spark: SparkSession, table, invoice: str) -> DataFrame:
     """All stored lines of one invoice; exact text match, no numeric comparison."""
     df = stored_table(spark, table)
-    return df.where(F.col("Invoice") == F.lit(str(invoice))).select(*SALES_COLUMNS)
+    return df.where(F.col("Invoice") == F.lit(invoice).cast("string")).select(*SALES_COLUMNS)
 
 
 def customer_lookup(spark: SparkSession, table, customer: int) -> DataFrame:
     """All stored lines of one customer number."""
     df = stored_table(spark, table)
-    return df.where(F.col("CustomerID") == F.lit(int(customer))).select(*SALES_COLUMNS)
+    return df.where(F.col("CustomerID") == F.lit(customer).cast("long")).select(*SALES_COLUMNS)
 
 
 def product_lookup(spark: SparkSession, table, code: str) -> DataFrame:
     """All stored lines of one product code; case counts."""
     df = stored_table(spark, table)
-    return df.where(F.col("StockCode") == F.lit(str(code))).select(*SALES_COLUMNS)
+    return df.where(F.col("StockCode") == F.lit(code).cast("string")).select(*SALES_COLUMNS)
 
 
 def date_range_lines(spark: SparkSession, table, start: str, end: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,17 +49,18 @@ _BATCH_ROWS = 8192
 
 
 def _records(content: bytes, encoding: str):
-    text = content.decode(encoding)
-    return csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True, strict=False)
+    """The records of a file, decoded as they are read; fields may have any length."""
+    csv.field_size_limit(sys.maxsize)
+    text = io.TextIOWrapper(io.BytesIO(content), encoding, newline="")
+    return csv.reader(text, delimiter=",", quotechar='"', doublequote=True, strict=False)
 
 
 def _header_batches(batches, encoding):
     for batch in batches:
         paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
         headers = []
-        for content in contents:
-            first = next(_records(content or b"", encoding), None)
+        for content in batch.column("content"):
+            first = next(_records(content.as_py() or b"", encoding), None)
             headers.append(first)
         yield pa.RecordBatch.from_arrays(
             [pa.array(paths, pa.string()), pa.array(headers, pa.list_(pa.string()))],
@@ -74,10 +76,8 @@ def _line_batches(batches, encoding, source_names, accepted_only=False):
         return pa.RecordBatch.from_arrays(arrays, names=out_names)
 
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            reader = _records(content or b"", encoding)
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            reader = _records(content.as_py() or b"", encoding)
             header = next(reader, None)
             if header is None:
                 continue

@@ -116,12 +116,13 @@ class _Workbook:
         for _, el in ET.iterparse(self.zip.open(part)):
             if el.tag != f"{_MAIN}row":
                 continue
-            cells = {}
+            cells, at = {}, -1
             for c in el.iter(f"{_MAIN}c"):
+                # A cell without a reference follows the one before it, empty or not.
+                at = _column_index(c.get("r"), at + 1)
                 value = self._cell_text(c)
-                if value is None:
-                    continue
-                cells[_column_index(c.get("r"), len(cells))] = value
+                if value is not None:
+                    cells[at] = value
             el.clear()
             if cells:
                 width = max(cells) + 1
@@ -131,7 +132,7 @@ class _Workbook:
         kind = c.get("t", "n")
         if kind == "inlineStr":
             node = c.find(f"{_MAIN}is")
-            return None if node is None else "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+            return None if node is None else "".join(t.text or "" for t in node.iter(f"{_MAIN}t")) or None
         v = c.find(f"{_MAIN}v")
         if v is None or v.text is None:
             return None
@@ -142,6 +143,8 @@ class _Workbook:
             return raw
         if kind == "b":
             return "True" if raw.strip() == "1" else "False"
+        if kind == "d":
+            return _iso_text(raw)
         number = float(raw)
         style = c.get("s")
         if style is not None and int(style) in self.date_styles:
@@ -167,6 +170,12 @@ def _column_index(ref, fallback):
     return n - 1
 
 
+def _iso_text(value: str) -> str:
+    """An ISO 8601 date cell as ``yyyy-MM-dd HH:mm:ss``, rounded to the second."""
+    moment = dt.datetime.fromisoformat(value.strip()).replace(tzinfo=None) + dt.timedelta(microseconds=500_000)
+    return moment.strftime("%Y-%m-%d %H:%M:%S")
+
+
 def _serial_text(serial: float, date1904: bool) -> str:
     seconds = round(serial * 86400)
     epoch = _EPOCH_1904 if date1904 else _EPOCH_1900
