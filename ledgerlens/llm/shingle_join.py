@@ -6,11 +6,11 @@ and the content of a part is a signature.  Two sets that differ in few shingles
 have parts without any difference, so they share signatures, whereas sets with
 only a passage in common rarely agree on a whole part.
 
-Signatures only propose pairs.  A document is first compared with the most
-typical member of its signature groups, and links are merged into components.
-Then only pairs across components remain, and of those only pairs whose shingles
-occur often enough in other documents at all.  Every proposed pair is verified
-on the full sets.
+Signatures only propose pairs, and every proposed pair is verified on the full
+sets.  In each round a document is compared with the other component that its
+signature groups propose most often, verified links merge components, and the
+rounds end when none is found.  A group of any size proposes one pair for each
+member, so copies by the thousand never meet each other one by one.
 """
 
 from __future__ import annotations
@@ -148,18 +148,42 @@ def _links(groups: DataFrame, sets: DataFrame) -> DataFrame:
     shared = F.size("shingles") - F.coalesce("alone", F.lit(0))
     able = sets.join(alone, "id", "left").select("id", shared.alias("shared")).where(100 * F.col("shared") >= PERCENT * F.size("shingles"))
     groups = materialize(groups.join(able, "id"))
-    typical = F.max(F.struct(F.col("shared") / F.col("n"), "n", "id", "shared")).over(Window.partitionBy("signature"))
-    first = groups.withColumn("hub", typical).select(F.col("id").alias("a"), F.col("hub.id").alias("b")).where("a != b")
-    votes = first.groupBy("a", "b").agg(F.count(F.lit(1)).alias("votes"))
-    links = _verify(votes.groupBy("a").agg(F.max_by("b", F.struct("votes", "b")).alias("b")), sets)
-    labels = connected_components(links)
-    # Pairs that could still join two components, with room for enough common shingles.
-    rest = groups.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = Window.partitionBy("signature")
-    rest = materialize(
-        rest.withColumn("low", F.min("component").over(mixed)).withColumn("high", F.max("component").over(mixed)).where("low != high")
+    links = tested = None
+    labels = groups.select("id", F.col("id").alias("component")).limit(0)
+    while True:
+        groups = _mixed(groups, labels)
+        pairs = _proposals(groups)
+        if tested is not None:
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = materialize(pairs.groupBy("a").agg(F.max_by("b", F.struct("votes", "b")).alias("b")))
+        new = _verify(pairs, sets)
+        if not new.head(1):
+            return new if links is None else links
+        links = new if links is None else links.union(new)
+        tested = pairs if tested is None else tested.union(pairs)
+        labels = connected_components(links)
+
+
+def _mixed(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """The signature groups that still hold more than one component, with each member's component."""
+    group = Window.partitionBy("signature")
+    known = groups.select("signature", "id", "n", "shared").join(labels, "id", "left")
+    known = known.withColumn("component", F.coalesce("component", "id"))
+    ends = known.withColumn("low", F.min("component").over(group)).withColumn("high", F.max("component").over(group))
+    return materialize(ends.where("low != high").select("signature", "id", "n", "shared", "component"))
+
+
+def _proposals(groups: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of different components in a signature group, and the number of groups that propose them.
+
+    Each member meets its group's most typical set, the one with the fewest
+    shingles of its own: one pair for each member, however large the group.
+    """
+    typical = F.max(F.struct(F.col("shared") / F.col("n"), "n", "id", "shared", "component")).over(Window.partitionBy("signature"))
+    room = (100 + PERCENT) * F.least("shared", "hub.shared") >= PERCENT * (F.col("n") + F.col("hub.n"))
+    return (
+        groups.withColumn("hub", typical)
+        .where((F.col("hub.component") != F.col("component")) & room)
+        .groupBy(F.col("id").alias("a"), F.col("hub.id").alias("b"))
+        .agg(F.count(F.lit(1)).alias("votes"))
     )
-    one, two = (rest.select("signature", *[F.col(c).alias(f"{c}{k}") for c in ("id", "n", "shared", "component")]) for k in (1, 2))
-    room = (100 + PERCENT) * F.least("shared1", "shared2") >= PERCENT * (F.col("n1") + F.col("n2"))
-    pairs = one.join(two, "signature").where((F.col("id1") < F.col("id2")) & (F.col("component1") != F.col("component2")) & room)
-    return links.union(_verify(pairs.select(F.col("id1").alias("a"), F.col("id2").alias("b")).distinct(), sets))
