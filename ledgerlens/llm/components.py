@@ -7,24 +7,32 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans.storage import materialize
 
+# Links are few beside the documents: a task for fewer rows than this mostly writes empty shuffle files.
+ROWS_PER_TASK = 2_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``id, component`` for every id in ``links`` (columns ``a, b``): the smallest id it reaches.
 
     Every round, an id takes the least label among its neighbours and then the
     label of that label, so the rounds grow with the logarithm of the longest
-    path.  Links and labels stay distributed.
+    path.  Links and labels stay distributed, over tasks in proportion to the
+    number of links.
     """
     both = materialize(links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = materialize(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
+    tasks = 1 + both.count() // ROWS_PER_TASK
+    both = both.coalesce(tasks)
+    labels = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component"))
+    labels = materialize(labels.coalesce(tasks))
     while True:
         of = labels.select(F.col("id").alias("b"), F.col("component").alias("near"))
         near = both.join(of, "b").groupBy(F.col("a").alias("id")).agg(F.min("near").alias("near"))
         least = labels.join(near, "id").select("id", F.least("component", "near").alias("next"), "component")
         jump = labels.select(F.col("id").alias("next"), F.col("component").alias("further"))
-        moved = materialize(
-            least.join(jump, "next", "left").select("id", F.least("next", "further").alias("component"), F.col("component").alias("was"))
+        moved = least.join(jump, "next", "left").select(
+            "id", F.least("next", "further").alias("component"), F.col("component").alias("was")
         )
+        moved = materialize(moved.coalesce(tasks))
         labels = moved.select("id", "component")
         if not moved.where("component != was").head(1):
             return labels

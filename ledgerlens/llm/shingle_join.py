@@ -124,8 +124,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             _sets, "id long, shingles array<long>"
         )
     )
-    links = _links(groups, sets)
-    found = connected_components(links).withColumnRenamed("id", "first")
+    found = _linked(groups, sets).withColumnRenamed("id", "first")
     labels = equal.join(found, "first", "left").select("n", "same", F.coalesce("component", "first").alias("component"))
     return sketch.join(labels, ["n", "same"], "left").select(
         "doc_id",
@@ -134,8 +133,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def _links(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Verified links that connect all similar sets."""
+def _linked(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """``id, component`` of the sets that verified links connect."""
     # A shingle of only one set is in no intersection.
     alone = (
         sets.select("id", F.explode("shingles").alias("shingle"))
@@ -158,7 +157,7 @@ def _links(groups: DataFrame, sets: DataFrame) -> DataFrame:
         pairs = materialize(pairs.groupBy("a").agg(F.max_by("b", F.struct("votes", "b")).alias("b")))
         new = _verify(pairs, sets)
         if not new.head(1):
-            return new if links is None else links
+            return labels
         links = new if links is None else links.union(new)
         tested = pairs if tested is None else tested.union(pairs)
         labels = connected_components(links)
