@@ -25,10 +25,13 @@ from ledgerlens.plans.storage import materialize
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.02
-# Products whose estimated order count is below this get an exact count.
-EXACT_BELOW = 1_000
+# Products whose estimated order count is below this get an exact count.  It lies ten standard
+# deviations above 100, so products with fewer than 100 orders are always exact.
+EXACT_BELOW = 120
 # Products of that kind above which the exact pass shuffle-joins instead of broadcasting.
 BROADCAST_LIMIT = 250_000
+# A product with more than one in so many of all orders never enters that shuffle.
+FREQUENT_PART = 10_000
 
 
 def _revenue_per_product(lines: DataFrame) -> DataFrame:
@@ -72,17 +75,23 @@ def approx_product_orders(lines: DataFrame, rsd: float = DISTINCT_RSD, exact_bel
     other.  Products whose estimate is below ``exact_below`` are recounted
     exactly over their own lines, which excludes the hot product; the list
     of those products is broadcast only when its size is checked to be under
-    ``BROADCAST_LIMIT``, otherwise joined by shuffle.
+    ``BROADCAST_LIMIT``, otherwise joined by shuffle.  Before that shuffle the
+    lines of frequent products go, of which there are at most
+    ``FREQUENT_PART``, so no product fills a task.
     """
     estimates = materialize(
         lines.groupBy("StockCode").agg(F.approx_count_distinct("Invoice", rsd).cast("long").alias("estimate"))
     )
     small = estimates.where(F.col("estimate") < exact_below).select("StockCode")
-    n_small = small.count()
-    chosen = F.broadcast(small) if n_small <= BROADCAST_LIMIT else small
+    pairs = lines.select("StockCode", "Invoice")
+    if small.count() <= BROADCAST_LIMIT:
+        small = F.broadcast(small)
+    else:
+        least = max(exact_below, estimates.agg(F.sum("estimate")).first()[0] / FREQUENT_PART)
+        frequent = estimates.where(F.col("estimate") > least).select("StockCode")
+        pairs = pairs.join(F.broadcast(frequent), "StockCode", "left_anti")
     exact = (
-        lines.select("StockCode", "Invoice")
-        .join(chosen, "StockCode", "left_semi")
+        pairs.join(small, "StockCode", "left_semi")
         .groupBy("StockCode")
         .agg(F.count_distinct("Invoice").cast("long").alias("exact"))
     )

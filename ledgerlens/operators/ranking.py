@@ -201,32 +201,6 @@ def rank_by_measure(
     )
 
 
-def rank_directly(df: DataFrame, measure: str = "TotalRevenue", key: str = "StockCode") -> DataFrame:
-    """The same columns from global windows.  One partition: for tests and small inputs."""
-    m = F.col(measure)
-    by_value = Window.orderBy(m.desc())
-    in_order = Window.orderBy(m.desc(), F.col(key).asc())
-    everything = Window.partitionBy()
-    peers = Window.partitionBy(m)
-    rank = F.rank().over(by_value)
-    return df.select(
-        *df.columns,
-        rank.cast("long").alias("RevenueRank"),
-        F.row_number().over(in_order).cast("long").alias("Position"),
-        F.sum(m).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("RunningRevenue"),
-        (
-            F.sum(m).over(by_value.rangeBetween(Window.unboundedPreceding, 0))
-            - F.count(F.lit(1)).over(peers) * m
-        ).alias("GreaterRevenue"),
-        F.count(F.lit(1)).over(everything).cast("long").alias("ProductCount"),
-        F.sum(m).over(everything).alias("GrandRevenue"),
-    )
-
-
-# (bucket, group) rows up to which the per-group bucket table is built on the driver.
-MAX_GROUP_BUCKET_ROWS = 200_000
-
-
 def _group_windows(df: DataFrame, group: str, measure: str, key: str, sum_type) -> DataFrame:
     """Ranking columns within each group from windows partitioned by the group alone."""
     m = F.col(measure)
@@ -257,12 +231,12 @@ def rank_within_groups(
     """The columns of ``rank_by_measure``, computed within each value of ``group`` (nulls form one group).
 
     Rows are range-partitioned on (group, measure desc, key asc), so a group
-    holding most rows spreads over many buckets like any other range.  One
-    row per (bucket, group) pair, at most buckets + groups rows, carries each
-    pair's count, sum and extreme measures to the driver, which derives what
-    earlier buckets of the same group contribute; that table is broadcast
-    back.  Beyond ``MAX_GROUP_BUCKET_ROWS`` pairs (very many groups, so each
-    is small), plain windows per group are used.
+    holding most rows spreads over many buckets like any other range.  A
+    group inside one bucket needs only that bucket's windows.  Of the groups
+    that span several, fewer than there are buckets, one row per (bucket,
+    group) pair carries count, sum and extreme measures to the driver, which
+    derives what earlier buckets of the same group contribute; that table, of
+    at most two rows per bucket, is broadcast back.
     """
     df = materialize(df)
     m = F.col(measure)
@@ -283,10 +257,9 @@ def rank_within_groups(
     summary = parted.groupBy("_bucket", group).agg(
         F.count(F.lit(1)).alias("cnt"), F.sum(m).alias("total"), F.max(m).alias("top"), F.min(m).alias("low")
     )
-    if summary.count() > MAX_GROUP_BUCKET_ROWS:
-        return _group_windows(df, group, measure, key, sum_type)
+    spans = F.count(F.lit(1)).over(Window.partitionBy(group))
     sequences: dict = {}
-    for r in summary.collect():
+    for r in summary.withColumn("_spans", spans).where("_spans > 1").collect():
         sequences.setdefault(r[group], []).append(r)
     crossing = []
     for entries in sequences.values():
@@ -334,11 +307,17 @@ def rank_within_groups(
             StructField("_total", sum_type),
         ]
     )
-    table = spark.createDataFrame(rows, schema).withColumn(
-        "_prior_sum", F.coalesce(F.col("_prior_sum"), F.lit(0).cast(sum_type))
-    )
+    table = F.broadcast(spark.createDataFrame(rows, schema))
+    within = Window.partitionBy("_bucket", group)
     based = parted.join(
-        F.broadcast(table), (F.col("_bucket") == F.col("_b")) & F.col(group).eqNullSafe(F.col("_g"))
+        table, (F.col("_bucket") == F.col("_b")) & F.col(group).eqNullSafe(F.col("_g")), "left"
+    ).withColumns(
+        {
+            "_prior_cnt": F.coalesce("_prior_cnt", F.lit(0)),
+            "_prior_sum": F.coalesce("_prior_sum", F.lit(0).cast(sum_type)),
+            "_n": F.coalesce("_n", F.count(F.lit(1)).over(within)),
+            "_total": F.coalesce("_total", F.sum(m).over(within)),
+        }
     )
     by_value = Window.partitionBy("_bucket", group).orderBy(m.desc())
     peers_and_above = by_value.rangeBetween(Window.unboundedPreceding, Window.currentRow)

@@ -14,6 +14,14 @@ def test_product_orders_within_bounds(spark, sf001):
     assert all(approx[k] == v for k, v in exact.items() if v < 100)
 
 
+def test_product_orders_do_not_depend_on_the_join(spark, sf001, monkeypatch):
+    lines = sales_lines(spark, sf001)
+    usual = sorted(approximate.approx_product_orders(lines).collect())
+    monkeypatch.setattr(approximate, "BROADCAST_LIMIT", 0)
+    monkeypatch.setattr(approximate, "FREQUENT_PART", 50)
+    assert sorted(approximate.approx_product_orders(lines).collect()) == usual
+
+
 def test_top_products_are_heavy_hitters(spark, sf001):
     lines = sales_lines(spark, sf001)
     per = ranking.product_revenue(lines)

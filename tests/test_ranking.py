@@ -5,13 +5,36 @@ from decimal import Decimal
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ranking import _range_buckets, rank_by_measure, rank_directly, rank_within_groups
+from ledgerlens.operators.ranking import _range_buckets, rank_by_measure, rank_within_groups
 
 COLUMNS = ["StockCode", "RevenueRank", "Position", "RunningRevenue", "GreaterRevenue", "ProductCount", "GrandRevenue"]
 
 
+def rank_directly(df, measure="TotalRevenue", key="StockCode"):
+    """The ranking columns from global windows, all in one task."""
+    m = F.col(measure)
+    by_value = Window.orderBy(m.desc())
+    in_order = Window.orderBy(m.desc(), F.col(key).asc())
+    everything = Window.partitionBy()
+    peers = Window.partitionBy(m)
+    rank = F.rank().over(by_value)
+    return df.select(
+        *df.columns,
+        rank.cast("long").alias("RevenueRank"),
+        F.row_number().over(in_order).cast("long").alias("Position"),
+        F.sum(m).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("RunningRevenue"),
+        (
+            F.sum(m).over(by_value.rangeBetween(Window.unboundedPreceding, 0))
+            - F.count(F.lit(1)).over(peers) * m
+        ).alias("GreaterRevenue"),
+        F.count(F.lit(1)).over(everything).cast("long").alias("ProductCount"),
+        F.sum(m).over(everything).alias("GrandRevenue"),
+    )
+
+
 def _frame(spark, values):
     rows = [(f"P{i:04d}", Decimal(v).scaleb(-2)) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, "StockCode string, TotalRevenue decimal(38,4)")
@@ -79,3 +102,13 @@ def test_grouped_direct_form_matches_global_ranking_per_group(spark):
         part = df.where(F.col("Country").eqNullSafe(F.lit(country)))
         for r in rank_directly(part).collect():
             assert grouped[(country, r["StockCode"])] == (r["RevenueRank"], r["RunningRevenue"])
+
+
+def test_large_group_beside_many_small_ones_spreads_over_buckets(spark):
+    values = [i % 7 for i in range(300)]
+    groups = ["UK"] * 150 + [f"C{i:03d}" for i in range(150)]
+    df = _grouped_frame(spark, values, groups)
+    ranked = rank_within_groups(df, "Country", buckets=6)
+    tasks = ranked.where("Country = 'UK'").select(F.spark_partition_id()).distinct().count()
+    assert tasks > 1
+    assert _rows(ranked) == _rows(rank_within_groups(df, "Country", buckets=1))
