@@ -30,6 +30,8 @@ SURE = 0.99
 BUCKETS = 1024
 TRIGRAM = 3
 PLACES = 32
+# Rows whose weighted copy a training step holds at once.
+FIT_ROWS = 2048
 SCORES = "doc_id long, text_quality double, metadata_quality double, quality double"
 
 
@@ -92,13 +94,16 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 12) -> np.ndarray:
     """Weights of a ridge logistic regression by Newton's method; the last weight is the constant."""
-    x = np.column_stack([x, np.ones(len(x), x.dtype)])
-    w, keep = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
+    w, keep = np.zeros(x.shape[1] + 1), np.full(x.shape[1] + 1, ridge)
     keep[-1] = 1e-3
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (y - p) - keep * w
-        curve = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(keep)
+        slope, curve = -keep * w, np.diag(keep)
+        for first in range(0, len(x), FIT_ROWS):
+            rows = x[first : first + FIT_ROWS]
+            rows = np.column_stack([rows, np.ones(len(rows), x.dtype)])
+            p = _chance(rows @ w)
+            slope += rows.T @ (y[first : first + FIT_ROWS] - p)
+            curve += (rows * (p * (1 - p) + 1e-6)[:, None]).T @ rows
         step = np.linalg.solve(curve, slope)
         w = w + step
         if np.abs(step).max() < 1e-3:
@@ -181,10 +186,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
     truth = np.array([known.get(i, -1) for i in views["id"].to_pylist()], np.int64)[order]
     model = None
     if len(order):
-        stacked = [
-            np.stack([np.frombuffer(v, np.float16) for v in views[name].to_pylist()])[order].astype(np.float32)
-            for name in ("text_view", "meta_view")
-        ]
+        stacked = []
+        for name in ("text_view", "meta_view"):
+            packed = views[name].combine_chunks()
+            stacked.append(np.stack([np.frombuffer(packed[int(i)].as_buffer(), np.float16) for i in order]).astype(np.float32))
+        del views, packed
         model = co_train(stacked, truth, rounds)
     if model is None:
         one = F.lit(1.0)
