@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.plans.storage import materialize
+from ledgerlens.llm.frames import stored
 
 # Links are few beside the documents: a task for fewer rows than this mostly writes empty shuffle files.
 ROWS_PER_TASK = 2_000
@@ -19,11 +19,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     path.  Links and labels stay distributed, over tasks in proportion to the
     number of links.
     """
-    both = materialize(links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    tasks = 1 + both.count() // ROWS_PER_TASK
-    both = both.coalesce(tasks)
+    tasks = 1 + 2 * links.count() // ROWS_PER_TASK
+    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(both.distinct().coalesce(tasks))
     labels = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component"))
-    labels = materialize(labels.coalesce(tasks))
+    labels = stored(labels.coalesce(tasks))
     while True:
         of = labels.select(F.col("id").alias("b"), F.col("component").alias("near"))
         near = both.join(of, "b").groupBy(F.col("a").alias("id")).agg(F.min("near").alias("near"))
@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = least.join(jump, "next", "left").select(
             "id", F.least("next", "further").alias("component"), F.col("component").alias("was")
         )
-        moved = materialize(moved.coalesce(tasks))
+        moved = stored(moved.coalesce(tasks))
         labels = moved.select("id", "component")
         if not moved.where("component != was").head(1):
             return labels

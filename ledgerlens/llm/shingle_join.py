@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.shipping import ship_by_value
 from ledgerlens.llm.arrow_text import mix64, shingle_sets
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.frames import only_ids
-from ledgerlens.plans.storage import materialize
+from ledgerlens.llm.frames import only_ids, stored
 
 ship_by_value(__name__)
 
@@ -99,7 +98,7 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("two"))
     both = F.size(F.array_intersect("one", "two"))
     enough = 100 * both >= PERCENT * (F.size("one") + F.size("two") - both)
-    return materialize(pairs.select("a", "b").join(one, "a").join(two, "b").where(enough).select("a", "b"))
+    return stored(pairs.select("a", "b").join(one, "a").join(two, "b").where(enough).select("a", "b"))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -110,17 +109,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     and empty texts have no shingles and link with nothing.  Repeated rows link
     with each other; a row without an id is never linked.
     """
-    sketch = materialize(docs.select("doc_id", "text").mapInArrow(_sketch, SKETCH))
-    equal = materialize(
+    sketch = stored(docs.select("doc_id", "text").mapInArrow(_sketch, SKETCH))
+    equal = stored(
         sketch.where("n > 0 and doc_id is not null").groupBy("n", "same").agg(F.min("doc_id").alias("first"))
     )
     apart = only_ids(sketch, equal.select("first"))
     groups = apart.select(F.col("doc_id").alias("id"), "n", F.explode("signatures").alias("signature")).withColumn(
         "members", F.count(F.lit(1)).over(Window.partitionBy("signature"))
     )
-    groups = materialize(groups.where("members > 1").drop("members"))
-    sets = materialize(
-        only_ids(docs.select("doc_id", "text"), materialize(groups.select("id").distinct())).mapInArrow(
+    groups = stored(groups.where("members > 1").drop("members"))
+    sets = stored(
+        only_ids(docs.select("doc_id", "text"), stored(groups.select("id").distinct())).mapInArrow(
             _sets, "id long, shingles array<long>"
         )
     )
@@ -146,15 +145,17 @@ def _linked(groups: DataFrame, sets: DataFrame) -> DataFrame:
     )
     shared = F.size("shingles") - F.coalesce("alone", F.lit(0))
     able = sets.join(alone, "id", "left").select("id", shared.alias("shared")).where(100 * F.col("shared") >= PERCENT * F.size("shingles"))
-    groups = materialize(groups.join(able, "id"))
+    groups = stored(groups.join(able, "id"))
     links = tested = None
     labels = groups.select("id", F.col("id").alias("component")).limit(0)
     while True:
         groups = _mixed(groups, labels)
         pairs = _proposals(groups)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = materialize(pairs.groupBy("a").agg(F.max_by("b", F.struct("votes", "b")).alias("b")))
+        if tested is None:
+            pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("votes", "b")).alias("b"))
+        else:
+            pairs = pairs.select("a", "b").join(tested, ["a", "b"], "left_anti")
+        pairs = stored(pairs)
         new = _verify(pairs, sets)
         if not new.head(1):
             return labels
@@ -169,7 +170,7 @@ def _mixed(groups: DataFrame, labels: DataFrame) -> DataFrame:
     known = groups.select("signature", "id", "n", "shared").join(labels, "id", "left")
     known = known.withColumn("component", F.coalesce("component", "id"))
     ends = known.withColumn("low", F.min("component").over(group)).withColumn("high", F.max("component").over(group))
-    return materialize(ends.where("low != high").select("signature", "id", "n", "shared", "component"))
+    return stored(ends.where("low != high").select("signature", "id", "n", "shared", "component"))
 
 
 def _proposals(groups: DataFrame) -> DataFrame:
