@@ -75,8 +75,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that this module created in the same run."""
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling code made itself in the same run."""
     fs, hpath = _fs_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
@@ -97,7 +97,7 @@ def replace_table(df: DataFrame, path: str, writer=None) -> None:
     w.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     # Removed only after the copy succeeded: if the copy fails, the staged rows
     # are the one complete copy of the new table and stay for a retry.
-    _remove_own(spark, staging)
+    remove_own(spark, staging)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
