@@ -11,19 +11,19 @@ from ledgerlens.llm.frames import stored
 ROWS_PER_TASK = 2_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """``id, component`` for every id in ``links`` (columns ``a, b``): the smallest id it reaches.
 
     Every round, an id takes the least label among its neighbours and then the
     label of that label, so the rounds grow with the logarithm of the longest
     path.  Links and labels stay distributed, over tasks in proportion to the
-    number of links.
+    number of links.  The steps and the result are kept in ``folder``.
     """
     tasks = 1 + 2 * links.count() // ROWS_PER_TASK
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = stored(both.distinct().coalesce(tasks))
+    both = stored(both.distinct().coalesce(tasks), folder)
     labels = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component"))
-    labels = stored(labels.coalesce(tasks))
+    labels = stored(labels.coalesce(tasks), folder)
     while True:
         of = labels.select(F.col("id").alias("b"), F.col("component").alias("near"))
         near = both.join(of, "b").groupBy(F.col("a").alias("id")).agg(F.min("near").alias("near"))
@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = least.join(jump, "next", "left").select(
             "id", F.least("next", "further").alias("component"), F.col("component").alias("was")
         )
-        moved = stored(moved.coalesce(tasks))
+        moved = stored(moved.coalesce(tasks), folder)
         labels = moved.select("id", "component")
         if not moved.where("component != was").head(1):
             return labels

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.plans.storage import workspace
-
 # Ids up to this number are sent to every executor (about 50 MB as a hash
 # table); beyond it the same join runs as a shuffle.
 BROADCAST_IDS = 2_000_000
@@ -15,13 +15,13 @@ BROADCAST_IDS = 2_000_000
 SPACES = r"[\x20\x09-\x0D]+"
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """``rows``, written once as Parquet under the session's shared folder and read from there.
+def stored(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows``, written once as Parquet to a new place in ``folder`` and read from there.
 
     This cuts lineage like a checkpoint, in a fraction of its space, and lets
     Spark see how large the rows are when it plans a join with them.
     """
-    path = workspace(rows.sparkSession, "step")
+    path = f"{folder}/{uuid.uuid4().hex[:12]}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -26,6 +26,7 @@ from ledgerlens.functions.shipping import ship_by_value
 from ledgerlens.llm.arrow_text import mix64, shingle_sets
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.frames import only_ids, stored
+from ledgerlens.plans.storage import remove_own, workspace
 
 ship_by_value(__name__)
 
@@ -92,13 +93,13 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["id", "shingles"])
 
 
-def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _verify(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough."""
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
     two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("two"))
     both = F.size(F.array_intersect("one", "two"))
     enough = 100 * both >= PERCENT * (F.size("one") + F.size("two") - both)
-    return stored(pairs.select("a", "b").join(one, "a").join(two, "b").where(enough).select("a", "b"))
+    return stored(pairs.select("a", "b").join(one, "a").join(two, "b").where(enough).select("a", "b"), folder)
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -109,21 +110,32 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     and empty texts have no shingles and link with nothing.  Repeated rows link
     with each other; a row without an id is never linked.
     """
-    sketch = stored(docs.select("doc_id", "text").mapInArrow(_sketch, SKETCH))
+    spark = docs.sparkSession
+    steps = workspace(spark, "links")
+    result = stored(_labelled(docs, steps), workspace(spark, "components"))
+    remove_own(spark, steps)
+    return result
+
+
+def _labelled(docs: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``similar_documents``, read from steps in ``folder``."""
+    sketch = stored(docs.select("doc_id", "text").mapInArrow(_sketch, SKETCH), folder)
     equal = stored(
-        sketch.where("n > 0 and doc_id is not null").groupBy("n", "same").agg(F.min("doc_id").alias("first"))
+        sketch.where("n > 0 and doc_id is not null").groupBy("n", "same").agg(F.min("doc_id").alias("first")),
+        folder,
     )
     apart = only_ids(sketch, equal.select("first"))
     groups = apart.select(F.col("doc_id").alias("id"), "n", F.explode("signatures").alias("signature")).withColumn(
         "members", F.count(F.lit(1)).over(Window.partitionBy("signature"))
     )
-    groups = stored(groups.where("members > 1").drop("members"))
+    groups = stored(groups.where("members > 1").drop("members"), folder)
     sets = stored(
-        only_ids(docs.select("doc_id", "text"), stored(groups.select("id").distinct())).mapInArrow(
+        only_ids(docs.select("doc_id", "text"), stored(groups.select("id").distinct(), folder)).mapInArrow(
             _sets, "id long, shingles array<long>"
-        )
+        ),
+        folder,
     )
-    found = _linked(groups, sets).withColumnRenamed("id", "first")
+    found = _linked(groups, sets, folder).withColumnRenamed("id", "first")
     labels = equal.join(found, "first", "left").select("n", "same", F.coalesce("component", "first").alias("component"))
     return sketch.join(labels, ["n", "same"], "left").select(
         "doc_id",
@@ -132,7 +144,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def _linked(groups: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(groups: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     """``id, component`` of the sets that verified links connect."""
     # A shingle of only one set is in no intersection.
     alone = (
@@ -145,32 +157,32 @@ def _linked(groups: DataFrame, sets: DataFrame) -> DataFrame:
     )
     shared = F.size("shingles") - F.coalesce("alone", F.lit(0))
     able = sets.join(alone, "id", "left").select("id", shared.alias("shared")).where(100 * F.col("shared") >= PERCENT * F.size("shingles"))
-    groups = stored(groups.join(able, "id"))
+    groups = stored(groups.join(able, "id"), folder)
     links = tested = None
     labels = groups.select("id", F.col("id").alias("component")).limit(0)
     while True:
-        groups = _mixed(groups, labels)
+        groups = _mixed(groups, labels, folder)
         pairs = _proposals(groups)
         if tested is None:
             pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("votes", "b")).alias("b"))
         else:
             pairs = pairs.select("a", "b").join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs)
-        new = _verify(pairs, sets)
+        pairs = stored(pairs, folder)
+        new = _verify(pairs, sets, folder)
         if not new.head(1):
             return labels
         links = new if links is None else links.union(new)
         tested = pairs if tested is None else tested.union(pairs)
-        labels = connected_components(links)
+        labels = connected_components(links, folder)
 
 
-def _mixed(groups: DataFrame, labels: DataFrame) -> DataFrame:
+def _mixed(groups: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     """The signature groups that still hold more than one component, with each member's component."""
     group = Window.partitionBy("signature")
     known = groups.select("signature", "id", "n", "shared").join(labels, "id", "left")
     known = known.withColumn("component", F.coalesce("component", "id"))
     ends = known.withColumn("low", F.min("component").over(group)).withColumn("high", F.max("component").over(group))
-    return stored(ends.where("low != high").select("signature", "id", "n", "shared", "component"))
+    return stored(ends.where("low != high").select("signature", "id", "n", "shared", "component"), folder)
 
 
 def _proposals(groups: DataFrame) -> DataFrame:

@@ -37,9 +37,9 @@ def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
-def test_chain_of_links_is_one_component(spark):
+def test_chain_of_links_is_one_component(spark, tmp_path):
     from ledgerlens.llm.components import connected_components
 
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(5, 3)], "a long, b long")
-    found = {r.id: r.component for r in connected_components(links).collect()}
+    found = {r.id: r.component for r in connected_components(links, str(tmp_path)).collect()}
     assert found == {i: 10 for i in range(10, 61)} | {3: 3, 5: 3}
