@@ -7,15 +7,18 @@ have parts without any difference, so they share signatures, whereas sets with
 only a passage in common rarely agree on a whole part.
 
 Signatures only propose pairs, and every proposed pair is verified on the full
-sets.  In each round a document is compared with the other component that its
-signature groups propose most often, verified links merge components, and the
-rounds end when none is found.  A group of any size proposes one pair for each
-member, so copies by the thousand never meet each other one by one.
+sets.  At first a document is compared only with the set that its signature
+groups propose most often; verified links merge components, so copies by the
+thousand never meet each other one by one.  Then a few hubs of each group that
+still holds several components meet all other members and leave the group, more
+of them in each round, until no group has an untested pair of two components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,11 @@ PERCENT = 75
 SIGNATURES = 80
 # Shingles in one part, for the smallest sets of a band.
 PART_SHINGLES = 2.5
+# Numbers of 64 bits that hold, for each hash value, whether a set has an odd number of shingles there.
+PARITY_WORDS = 16
+# Hubs that leave a group in the first round that has all pairs of its hubs tested, and their growth from round to round.
+HUBS = 1
+HUB_GROWTH = 8
 SEEDS = mix64(np.arange(1, SIGNATURES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -85,21 +93,41 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each hash value: set when an odd number of shingles has it.
+
+    Every bit in which two sets differ takes a shingle that only one of them has.
+    """
+    value = (mix64(shingles ^ SEEDS[1]) >> np.uint64(32)).astype(np.int64) % (64 * PARITY_WORDS)
+    return np.packbits(np.bincount(value, minlength=64 * PARITY_WORDS) % 2 == 1).view(np.int64)
+
+
+SETS = "id long, shingles array<long>, parity array<long>"
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [s.view(np.int64) for _, s in shingle_sets(batch.column(1), WORDS)]
+        bits = np.concatenate([np.empty(0, np.int64), *[parity(s.view(np.uint64)) for s in found]])
+        odd = pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * PARITY_WORDS, bits)
         ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int64), *found]))
-        yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["id", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), lists, odd], names=["id", "shingles", "parity"])
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar enough."""
+    """The pairs ``a, b`` whose sets are similar enough; ``sizes`` is the sum of both sizes."""
+    # Parities are short, and rule out most pairs before any set moves.
+    one = sets.select(F.col("id").alias("a"), F.col("parity").alias("one"))
+    two = sets.select(F.col("id").alias("b"), F.col("parity").alias("two"))
+    apart = reduce(add, [F.bit_count(F.get("one", F.lit(i)).bitwiseXOR(F.get("two", F.lit(i)))) for i in range(PARITY_WORDS)])
+    close = (100 + PERCENT) * apart <= (100 - PERCENT) * F.col("sizes")
+    pairs = stored(pairs.join(one, "a").join(two, "b").where(close).select("a", "b"), folder)
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
     two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("two"))
     both = F.size(F.array_intersect("one", "two"))
     enough = 100 * both >= PERCENT * (F.size("one") + F.size("two") - both)
-    return stored(pairs.select("a", "b").join(one, "a").join(two, "b").where(enough).select("a", "b"), folder)
+    return stored(pairs.join(one, "a").join(two, "b").where(enough).select("a", "b"), folder)
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -131,7 +159,7 @@ def _labelled(docs: DataFrame, folder: str) -> DataFrame:
     groups = stored(groups.where("members > 1").drop("members"), folder)
     sets = stored(
         only_ids(docs.select("doc_id", "text"), stored(groups.select("id").distinct(), folder)).mapInArrow(
-            _sets, "id long, shingles array<long>"
+            _sets, SETS
         ),
         folder,
     )
@@ -159,43 +187,62 @@ def _linked(groups: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     able = sets.join(alone, "id", "left").select("id", shared.alias("shared")).where(100 * F.col("shared") >= PERCENT * F.size("shingles"))
     groups = stored(groups.join(able, "id"), folder)
     links = tested = None
-    labels = groups.select("id", F.col("id").alias("component")).limit(0)
+    labels, hubs = groups.select("id", F.col("id").alias("component")).limit(0), HUBS
     while True:
         groups = _mixed(groups, labels, folder)
-        pairs = _proposals(groups)
+        if not groups.head(1):
+            return labels
         if tested is None:
-            pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("votes", "b")).alias("b"))
+            pairs = stored(_first_choices(groups), folder)
+            tested = pairs
         else:
-            pairs = pairs.select("a", "b").join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, folder)
+            pairs = stored(_hub_pairs(groups, hubs).join(tested, ["a", "b"], "left_anti"), folder)
+            tested = tested.union(pairs)
+            groups, hubs = groups.where(F.col("place") > hubs), hubs * HUB_GROWTH
         new = _verify(pairs, sets, folder)
-        if not new.head(1):
-            return labels
-        links = new if links is None else links.union(new)
-        tested = pairs if tested is None else tested.union(pairs)
-        labels = connected_components(links, folder)
+        if new.head(1):
+            links = new if links is None else links.union(new)
+            labels = connected_components(links, folder)
 
 
 def _mixed(groups: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
-    """The signature groups that still hold more than one component, with each member's component."""
+    """The signature groups that still hold more than one component, with each member's component and place.
+
+    The most typical set, the one with the fewest shingles of its own, comes first.
+    """
     group = Window.partitionBy("signature")
+    typical = group.orderBy((F.col("shared") / F.col("n")).desc(), F.col("n").desc(), F.col("id").desc())
     known = groups.select("signature", "id", "n", "shared").join(labels, "id", "left")
-    known = known.withColumn("component", F.coalesce("component", "id"))
+    known = known.withColumn("component", F.coalesce("component", "id")).withColumn("place", F.row_number().over(typical))
     ends = known.withColumn("low", F.min("component").over(group)).withColumn("high", F.max("component").over(group))
-    return stored(ends.where("low != high").select("signature", "id", "n", "shared", "component"), folder)
+    return stored(ends.where("low != high").select("signature", "id", "n", "shared", "component", "place"), folder)
 
 
-def _proposals(groups: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of different components in a signature group, and the number of groups that propose them.
+def _hub_pairs(groups: DataFrame, hubs: int) -> DataFrame:
+    """Pairs ``a, b`` of different components, where ``b`` is among the first ``hubs`` sets of a group and ``a`` comes later.
 
-    Each member meets its group's most typical set, the one with the fewest
-    shingles of its own: one pair for each member, however large the group.
+    ``sizes`` is the sum of both sizes.  Pairs that could not be similar, even
+    if all shingles that other sets have too were in common, are left out.
     """
-    typical = F.max(F.struct(F.col("shared") / F.col("n"), "n", "id", "shared", "component")).over(Window.partitionBy("signature"))
-    room = (100 + PERCENT) * F.least("shared", "hub.shared") >= PERCENT * (F.col("n") + F.col("hub.n"))
+    hub = groups.where(F.col("place") <= hubs).select("signature", *[F.col(c).alias(f"hub_{c}") for c in groups.columns[1:]])
+    sizes = F.col("n") + F.col("hub_n")
+    room = (100 + PERCENT) * F.least("shared", "hub_shared") >= PERCENT * sizes
+    other = (F.col("place") > F.col("hub_place")) & (F.col("component") != F.col("hub_component"))
+    pairs = groups.withColumnRenamed("signature", "of").join(hub, (F.col("of") == F.col("signature")) & other & room)
+    return pairs.select(F.col("id").alias("a"), F.col("hub_id").alias("b"), sizes.alias("sizes")).distinct()
+
+
+def _first_choices(groups: DataFrame) -> DataFrame:
+    """Like ``_hub_pairs`` with one hub, but for each set ``a`` only the hub of most of its groups."""
+    hub = F.max(F.when(F.col("place") == 1, F.struct("id", "n", "shared", "component"))).over(Window.partitionBy("signature"))
+    sizes = F.col("n") + F.col("hub.n")
+    room = (100 + PERCENT) * F.least("shared", "hub.shared") >= PERCENT * sizes
     return (
-        groups.withColumn("hub", typical)
+        groups.withColumn("hub", hub)
         .where((F.col("hub.component") != F.col("component")) & room)
-        .groupBy(F.col("id").alias("a"), F.col("hub.id").alias("b"))
+        .groupBy(F.col("id").alias("a"), F.col("hub.id").alias("b"), sizes.alias("sizes"))
         .agg(F.count(F.lit(1)).alias("votes"))
+        .groupBy("a")
+        .agg(F.max_by(F.struct("b", "sizes"), F.struct("votes", "b")).alias("choice"))
+        .select("a", "choice.*")
     )

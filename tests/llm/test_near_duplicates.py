@@ -1,6 +1,8 @@
+import random
+
 import pytest
 
-from corpus import SCHEMA, clashing, documents, words
+from corpus import SCHEMA, clashing, documents, prose, words
 from ledgerlens.llm.shingle_join import similar_documents
 
 
@@ -33,6 +35,18 @@ def test_components_match_all_pairs(spark, seed):
     assert len(found) == len(rows)
 
 
+def test_links_beside_more_typical_sets_that_are_not_similar(spark):
+    rng = random.Random(5)
+    passage = prose(rng, 84)
+    rows = [(i, f"{passage} {prose(rng, 8)}", None, None, 0) for i in range(6)]
+    for i in range(50):
+        variant = f"{passage} {prose(rng, 38)}"
+        rows += [(100 + 3 * i + k, f"{variant} {prose(rng, 1)}", None, None, 0) for k in range(3)]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == brute_force(rows)
+    assert {found[i][1] for i in range(6)} == {0}
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
 
