@@ -21,12 +21,15 @@ from ledgerlens.plans.tables import read_named
 
 # Documents whose chance of good quality is lower go.
 LEAST_QUALITY = 0.5
+# Documents whose chance of toxic language is at least this go.
+TOXIC = 0.5
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the classifier finds bad or toxic."""
     scores = score_quality(docs, read_named(spark, sf_dir, "labels"))
-    return without_ids(docs, materialize(scores.where(F.col("quality") < LEAST_QUALITY).select("doc_id")))
+    rejected = (F.col("quality") < LEAST_QUALITY) | (F.col("toxic") >= TOXIC)
+    return without_ids(docs, materialize(scores.where(rejected).select("doc_id")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality score of every document, learned from the labelled ones."""
+    """Chances of good quality and of toxic language of every document, learned from the labelled ones."""
     return score_quality(read_named(spark, data_dir, "documents"), read_named(spark, data_dir, "labels"))
 
 

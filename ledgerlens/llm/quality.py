@@ -5,7 +5,8 @@ view sees the page's source, language and layout figures.  Both start from the
 labelled documents of a bounded sample.  In each round, every view labels the
 unlabelled documents that it is sure of, and the other view trains on them too.
 Held-out labels then calibrate each view, and a document's quality is the
-combined probability of both.
+combined probability of both.  Toxic language is learned from the same two views
+in the same way, because a toxic text can be well written.
 """
 
 from __future__ import annotations
@@ -32,7 +33,9 @@ TRIGRAM = 3
 PLACES = 32
 # Rows whose weighted copy a training step holds at once.
 FIT_ROWS = 2048
-SCORES = "doc_id long, text_quality double, metadata_quality double, quality double"
+# Labels that are learned, each with the probability that documents get when it cannot be.
+TARGETS = {"quality": 1.0, "toxic": 0.0}
+SCORES = "doc_id long, text_quality double, metadata_quality double, quality double, toxic double"
 
 
 def text_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -142,57 +145,67 @@ def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS,
     return {"weights": weights, "levels": levels, "both": fit_logistic(z, labels[held])}
 
 
+def _chances(model: dict | None, views: list[np.ndarray], otherwise: float) -> list[np.ndarray]:
+    """Probabilities by the first view, by the second and by both; ``otherwise`` without a model."""
+    if model is None:
+        return [np.full(len(views[0]), otherwise)] * 3
+    z = np.column_stack([_raw(_raw(v, w)[:, None], c) for v, w, c in zip(views, model["weights"], model["levels"], strict=True)])
+    return [_chance(z[:, 0]), _chance(z[:, 1]), _chance(_raw(z, model["both"]))]
+
+
 def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        models = shared.value
         for batch in batches:
             for first, end, *views in _views(batch):
-                z = np.column_stack(
-                    [_raw(_raw(v, w)[:, None], c) for v, w, c in zip(views, model["weights"], model["levels"], strict=True)]
-                )
-                columns = [_chance(z[:, 0]), _chance(z[:, 1]), _chance(_raw(z, model["both"]))]
+                quality, toxic = (_chances(models[t], views, otherwise) for t, otherwise in TARGETS.items())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:end], *map(pa.array, columns)],
-                    names=["doc_id", "text_quality", "metadata_quality", "quality"],
+                    [batch.column(0)[first:end], *map(pa.array, [*quality, toxic[2]])],
+                    names=["doc_id", "text_quality", "metadata_quality", "quality", "toxic"],
                 )
 
     return run
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, rounds: int = ROUNDS) -> DataFrame:
-    """``doc_id, text_quality, metadata_quality, quality`` of every document, as probabilities of good quality.
-
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad) for some of the
-    documents.  About ``sample_docs`` documents, drawn by a hash of their id,
-    train the model on the driver; all others are only scored.  Null sources,
-    languages and texts are valid: a missing text counts as empty.  If the
-    sampled labels lack one of the classes, nothing can be learned and every
-    score is 1.
+    """``doc_id, text_quality, metadata_quality, quality, toxic`` of every document.
+
+    The first three figures are probabilities of good quality, the last one is
+    that of toxic language.  ``labels`` has ``doc_id``, ``quality`` (1 good, 0
+    bad) and, if known, ``toxic`` (1 toxic, 0 not) for some of the documents.
+    About ``sample_docs`` documents, drawn by a hash of their id, train the
+    models on the driver; all others are only scored.  Null sources, languages
+    and texts are valid: a missing text counts as empty.  A label of which the
+    sample lacks one class cannot be learned: all qualities are then 1, or
+    ``toxic`` is 0.
     """
     rows = docs.select("doc_id", "source", "lang", "text")
     total = max(1, docs.count())
     sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < sample_docs)
     views = sample.mapInArrow(_features, "id long, text_view binary, meta_view binary").toArrow()
-    wanted = docs.sparkSession.createDataFrame([(i,) for i in views["id"].to_pylist() if i is not None], "id long")
-    known = dict(
-        labels.where(F.col("quality").isin(0, 1))
-        .join(F.broadcast(wanted), F.col("doc_id") == F.col("id"), "left_semi")
-        .select("doc_id", "quality")
+    ids = views["id"].to_pylist()
+    wanted = docs.sparkSession.createDataFrame([(i,) for i in ids if i is not None], "id long")
+    known = (
+        labels.join(F.broadcast(wanted), F.col("doc_id") == F.col("id"), "left_semi")
+        .select("doc_id", *[t for t in TARGETS if t in labels.columns])
         .toArrow()
-        .to_pandas()
-        .itertuples(index=False, name=None)
+        .to_pylist()
     )
-    order = np.argsort(np.array([-1 if i is None else i for i in views["id"].to_pylist()], np.int64), kind="stable")
-    truth = np.array([known.get(i, -1) for i in views["id"].to_pylist()], np.int64)[order]
-    model = None
+    order = np.argsort(np.array([-1 if i is None else i for i in ids], np.int64), kind="stable")
+    models = dict.fromkeys(TARGETS)
     if len(order):
         stacked = []
         for name in ("text_view", "meta_view"):
             packed = views[name].combine_chunks()
             stacked.append(np.stack([np.frombuffer(packed[int(i)].as_buffer(), np.float16) for i in order]).astype(np.float32))
         del views, packed
-        model = co_train(stacked, truth, rounds)
-    if model is None:
-        one = F.lit(1.0)
-        return docs.select("doc_id", one.alias("text_quality"), one.alias("metadata_quality"), one.alias("quality"))
-    return rows.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(model)), SCORES)
+        for target in TARGETS:
+            given = {k["doc_id"]: k[target] for k in known if k.get(target) in (0, 1)}
+            truth = np.array([given.get(i, -1) for i in ids], np.int64)[order]
+            models[target] = co_train(stacked, truth, rounds)
+    if not any(models.values()):
+        good, toxic = map(F.lit, TARGETS.values())
+        return docs.select(
+            "doc_id", good.alias("text_quality"), good.alias("metadata_quality"), good.alias("quality"), toxic.alias("toxic")
+        )
+    return rows.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(models)), SCORES)

@@ -1,5 +1,6 @@
 import random
 
+import corpus_pipeline
 from corpus import clashing, prose
 from ledgerlens.llm.quality import score_quality
 
@@ -34,3 +35,17 @@ def test_without_labels_everything_passes(spark):
     none = spark.createDataFrame([(1, None), (999, 0)], "doc_id long, quality int")
     assert {r.quality for r in score_quality(docs, none).collect()} == {1.0}
     assert score_quality(docs.limit(0), none).collect() == []
+
+
+def test_toxic_documents_of_good_quality_go(spark, scratch_dir):
+    rng, (rows, truth) = random.Random(6), made_up()
+    toxic = {i: int(rng.random() < 0.3) for i in truth}
+    # Insults made up for the test, in otherwise good prose.
+    rows = [(i, f"{text} you worthless stupid moron" if toxic[i] else text, *rest) for i, text, *rest in rows]
+    labels = [(i, truth[i], toxic[i]) for i in range(0, len(rows), 3)]
+    folder = f"{scratch_dir}/toxic"
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    docs = spark.createDataFrame(rows, DOCS)
+    kept = {r.doc_id for r in corpus_pipeline.keep_good(spark, docs, folder).collect()}
+    held = [i for i in truth if i % 3]
+    assert sum((i in kept) == (truth[i] and not toxic[i]) for i in held) / len(held) > 0.95
