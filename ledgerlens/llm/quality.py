@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.shipping import ship_by_value
 from ledgerlens.llm.arrow_text import BYTE_CODES, IS_SPACE, LOWER, mix64, text_chunks
+from ledgerlens.plans.storage import materialize
 
 ship_by_value(__name__)
 
@@ -167,6 +168,11 @@ def _score(shared):
     return run
 
 
+def _drawn(rows: DataFrame, key: str, size: int, wanted: int) -> DataFrame:
+    """About ``wanted`` of each ``size`` rows, drawn by a hash of their key."""
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(max(1, size))) < wanted)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, rounds: int = ROUNDS) -> DataFrame:
     """``doc_id, text_quality, metadata_quality, quality, toxic`` of every document.
 
@@ -174,24 +180,28 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
     that of toxic language.  ``labels`` has ``doc_id``, ``quality`` (1 good, 0
     bad) and, if known, ``toxic`` (1 toxic, 0 not) for some of the documents.
     About ``sample_docs`` documents, drawn by a hash of their id, train the
-    models on the driver; all others are only scored.  Null sources, languages
-    and texts are valid: a missing text counts as empty.  A label of which the
-    sample lacks one class cannot be learned: all qualities are then 1, or
-    ``toxic`` is 0.
+    models on the driver; all others are only scored.  At least half of them are
+    labelled, if there are so many, however few of all documents have labels.
+    Null sources, languages and texts are valid: a missing text counts as empty.
+    A label of which the sample lacks one class cannot be learned: all qualities
+    are then 1, or ``toxic`` is 0.
     """
     rows = docs.select("doc_id", "source", "lang", "text")
-    total = max(1, docs.count())
-    sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < sample_docs)
+    given = [F.max(F.when(F.col(t).isin(0, 1), F.col(t))).alias(t) for t in TARGETS if t in labels.columns]
+    any_label = F.coalesce(*[t for t in TARGETS if t in labels.columns])
+    marks = labels.groupBy(F.col("doc_id").alias("id")).agg(*given).where(any_label.isNotNull())
+    found = docs.select("doc_id")
+    marked = materialize(found.join(marks, F.col("doc_id") == F.col("id")).drop("doc_id"))
+    total, labelled = max(1, docs.count()), marked.count()
+    taught = max(sample_docs // 2, sample_docs * labelled // total)
+    known = _drawn(marked, "id", labelled, taught).toArrow().to_pylist()
+    free = _drawn(found, "doc_id", total - labelled, sample_docs - min(labelled, taught))
+    free = free.join(marks, F.col("doc_id") == F.col("id"), "left_anti").toArrow()["doc_id"].to_pylist()
+    wanted = docs.sparkSession.createDataFrame([(i,) for i in {*free, *(k["id"] for k in known)} - {None}], "id long")
+    sample = rows.join(F.broadcast(wanted), F.col("doc_id") == F.col("id"), "left_semi")
     views = sample.mapInArrow(_features, "id long, text_view binary, meta_view binary").toArrow()
     ids = views["id"].to_pylist()
-    wanted = docs.sparkSession.createDataFrame([(i,) for i in ids if i is not None], "id long")
-    known = (
-        labels.join(F.broadcast(wanted), F.col("doc_id") == F.col("id"), "left_semi")
-        .select("doc_id", *[t for t in TARGETS if t in labels.columns])
-        .toArrow()
-        .to_pylist()
-    )
-    order = np.argsort(np.array([-1 if i is None else i for i in ids], np.int64), kind="stable")
+    order = np.argsort(np.array(ids, np.int64), kind="stable")
     models = dict.fromkeys(TARGETS)
     if len(order):
         stacked = []
@@ -200,7 +210,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
             stacked.append(np.stack([np.frombuffer(packed[int(i)].as_buffer(), np.float16) for i in order]).astype(np.float32))
         del views, packed
         for target in TARGETS:
-            given = {k["doc_id"]: k[target] for k in known if k.get(target) in (0, 1)}
+            given = {k["id"]: k[target] for k in known if k.get(target) in (0, 1)}
             truth = np.array([given.get(i, -1) for i in ids], np.int64)[order]
             models[target] = co_train(stacked, truth, rounds)
     if not any(models.values()):

@@ -37,6 +37,14 @@ def test_without_labels_everything_passes(spark):
     assert score_quality(docs.limit(0), none).collect() == []
 
 
+def test_few_labels_among_many_documents(spark):
+    rows, truth = made_up(6000)
+    labels = spark.createDataFrame([(i, truth[i]) for i in range(0, len(rows), 60)], "doc_id long, quality int")
+    found = {r.doc_id: r.quality for r in score_quality(spark.createDataFrame(rows, DOCS), labels, sample_docs=100).collect()}
+    held = [i for i in truth if i % 60]
+    assert sum((found[i] >= 0.5) == truth[i] for i in held) / len(held) > 0.9
+
+
 def test_toxic_documents_of_good_quality_go(spark, scratch_dir):
     rng, (rows, truth) = random.Random(6), made_up()
     toxic = {i: int(rng.random() < 0.3) for i in truth}
