@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import pytest
 
@@ -47,6 +48,18 @@ def test_links_beside_more_typical_sets_that_are_not_similar(spark):
     assert {found[i][1] for i in range(6)} == {0}
 
 
+def test_links_are_found_when_no_first_choice_is_similar(spark):
+    rng = random.Random(7)
+    passage = prose(rng, 84)
+    rows = [(i, f"{passage} {prose(rng, 8)}", None, None, 0) for i in range(2)]
+    # These share more of their text with others than the two above do, but no two of them are similar.
+    parts = combinations([prose(rng, 19) for _ in range(11)], 2)
+    rows += [(100 + i, f"{passage} {one} {two}", None, None, 0) for i, (one, two) in enumerate(parts)]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == brute_force(rows)
+    assert found[1][1] == 0
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
 
