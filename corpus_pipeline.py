@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.contamination import find_leaks
 from ledgerlens.llm.exact_dedup import exact_duplicates
-from ledgerlens.llm.frames import without_ids
+from ledgerlens.llm.frames import only_ids, without_ids
 from ledgerlens.llm.mixing import mix_sources, mixed_rows
 from ledgerlens.llm.quality import score_quality
 from ledgerlens.llm.shingle_join import similar_documents
@@ -33,8 +33,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of equal texts."""
-    return without_ids(docs, materialize(exact_duplicates(docs).where("not kept").select("doc_id")))
+    """Keep the first document of each group of equal texts, and one row of it."""
+    kept = without_ids(docs, materialize(exact_duplicates(docs).where("not kept").select("doc_id")))
+    repeated = materialize(kept.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    return without_ids(kept, repeated).union(only_ids(kept, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def mix_sources(
 ) -> DataFrame:
     """The shards that take each document, one entry per copy.
 
-    Returns ``doc_id, size, source_size, target, taken, shards`` with one row
+    Returns ``doc_id, source, size, source_size, target, taken, shards`` with one row
     per document.  ``size`` is its number of words (0 for a null text), and
     ``taken`` the words that the mix takes of it, repeats counted.  A null
     source is a source of its own, last in order.  An empty table gives no
@@ -104,7 +104,7 @@ def mix_sources(
         sized.join(plan, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("order", F.xxhash64(F.lit(seed), "doc_id"))
         .withColumn("block", F.pmod("order", "blocks"))
-        .drop("source", "of", "blocks")
+        .drop("of", "blocks")
         .repartition("place", "block")
     )
     blocks = placed.groupBy("place", "block", "whole", "rest").agg(F.sum("size").alias("words"))
@@ -126,6 +126,7 @@ def mix_sources(
     n = F.col("whole") + fits.cast("int")
     return taken.withColumn("copies", F.least(n, F.lit(max_repeats))).select(
         "doc_id",
+        "source",
         "size",
         "source_size",
         "target",
@@ -143,7 +144,15 @@ def write_mix(docs: DataFrame, mix: DataFrame, path: str, seed: int = 17) -> Non
 
 def mixed_rows(docs: DataFrame, mix: DataFrame, seed: int = 17) -> DataFrame:
     """The documents that the mix takes, a row for each copy, with its shard and random position there."""
-    chosen = mix.select(F.col("doc_id").alias("__of"), F.posexplode("shards").alias("__copy", "__shard"))
-    rows = docs.drop("shard", "position").join(chosen, F.col("doc_id") == F.col("__of"))
+    # Ids may be null or repeated. Rows that also agree in source and size are numbered, so that each meets one row of the mix.
+    of, chosen = ["__of", "__source", "__size", "__nth"], ["__id", "__from", "__words", "__row"]
+    rows = docs.drop("shard", "position").select(
+        "*", F.col("doc_id").alias("__of"), F.col("source").alias("__source"), word_count(F.col("text")).alias("__size")
+    )
+    rows = rows.withColumn("__nth", F.row_number().over(Window.partitionBy(*of[:3]).orderBy(F.xxhash64("text"))))
+    copies = mix.select(*[F.col(c).alias(k) for c, k in zip(("doc_id", "source", "size"), chosen, strict=False)], "shards")
+    copies = copies.withColumn("__row", F.row_number().over(Window.partitionBy(*chosen[:3]).orderBy("shards")))
+    copies = copies.select(*chosen, F.posexplode("shards").alias("__copy", "__shard"))
+    rows = rows.join(copies, [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(of, chosen, strict=True)])
     position = F.xxhash64(F.lit(seed), "__of", "__copy")
     return rows.select(docs.drop("shard", "position").columns + [F.col("__shard").alias("shard"), position.alias("position")])

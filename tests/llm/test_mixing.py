@@ -53,5 +53,18 @@ def test_mix_meets_targets_and_repeats(spark):
     assert copies.count() == sum(len(r.shards) for r in found)
 
 
+def test_rows_with_null_and_repeated_ids_are_mixed_once_for_each_copy(spark):
+    rows = documents()
+    rows += [(None, *r[1:]) for r in rows[:40]] + rows[40:60] * 2
+    frame = spark.createDataFrame(rows, SCHEMA)
+    mix = mix_sources(frame, block_docs=10)
+    taken, mixed = defaultdict(int), defaultdict(int)
+    for r in mix.collect():
+        taken[r.doc_id, r.source] += r.taken
+    for r in mixed_rows(frame, mix).collect():
+        mixed[r.doc_id, r.source] += len(words(r.text))
+    assert {k: n for k, n in taken.items() if n} == {k: n for k, n in mixed.items() if n}
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).collect() == []

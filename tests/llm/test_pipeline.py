@@ -25,3 +25,9 @@ def test_stages_keep_clean_documents_and_apply_their_decisions(spark, scratch_di
     mixed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in mixed.select("doc_id").collect()} <= clean
     assert mixed.count() > 0 and "shard" in mixed.columns
+
+
+def test_one_of_several_equal_rows_stays(spark):
+    rows = [(1, "one text", "en", "a", 8)] * 3 + [(2, "another", "en", "a", 7), (None, "no id", "en", "a", 5)]
+    kept = corpus_pipeline.drop_exact_copies(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r.text for r in kept.collect()) == ["another", "no id", "one text"]
