@@ -40,6 +40,11 @@ def round_price(c: Column) -> Column:
     return F.bround(as_number(c), 4).cast(PRICE_TYPE)
 
 
+def read_timestamp(c: Column) -> Column:
+    """Zoneless timestamp of text ``yyyy-MM-dd HH:mm:ss[.ffffff]``; null when it is anything else."""
+    return F.when(c.rlike(_TIMESTAMP_SHAPE), c).try_cast("timestamp_ntz")
+
+
 def parse_timestamp(c: Column, date_format: str | None = None) -> Column:
     """Parse zoneless timestamp text: ``yyyy-MM-dd HH:mm:ss[.ffffff]``, or ``date_format`` when given.
 
@@ -51,7 +56,7 @@ def parse_timestamp(c: Column, date_format: str | None = None) -> Column:
     A format such as ``M/d/yyyy H:mm`` uses Spark's datetime patterns.
     """
     if date_format is None:
-        parsed = F.when(c.rlike(_TIMESTAMP_SHAPE), c).try_cast("timestamp_ntz")
+        parsed = read_timestamp(c)
     else:
         parsed = F.to_timestamp_ntz(c, F.lit(date_format))
     return F.when(c.isNull(), F.lit(None).cast("timestamp_ntz")).when(

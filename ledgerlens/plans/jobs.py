@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import approximate, cleaning, pareto, profiles, ranking
+from ledgerlens.operators import approximate, baskets, cancellations, cleaning, cube, demand, pareto, profiles, ranking
 from ledgerlens.plans import ingest, publish, storage
 from ledgerlens.plans.tables import raw_lines, sales_lines, source_files
 
@@ -174,6 +174,29 @@ def product_description_variants(spark: SparkSession, data_dir: str) -> DataFram
     return profiles.product_description_variants(sales_lines(spark, data_dir))
 
 
+# ---- promotions, procurement and the dashboard ----------------------------------------------
+
+
+def cancelled_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cancellation with the sale that it reverses, to see which ranked revenue was never earned."""
+    return cancellations.cancelled_sales(raw_lines(spark, data_dir))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products on at least 1% of all orders, for promotions that offer one with the other."""
+    return baskets.bought_together(sales_lines(spark, data_dir))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All measures by month, country and Pareto segment, subtotals included, for pivot tables."""
+    return cube.dashboard_cube(sales_lines(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units each product will probably sell in the next four weeks, to plan what to buy."""
+    return demand.demand_forecast(sales_lines(spark, data_dir))
+
+
 # ---- approximate reports for very large tables ---------------------------------------------
 
 
