@@ -12,13 +12,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import approximate, baskets, cancellations, cleaning, cube, demand, pareto, profiles, ranking
+from ledgerlens.operators import (
+    approximate,
+    baskets,
+    cancellations,
+    cleaning,
+    cube,
+    customers,
+    demand,
+    month_summaries,
+    pareto,
+    profiles,
+    ranking,
+    revenue_changes,
+    slicers,
+)
 from ledgerlens.plans import ingest, publish, storage
 from ledgerlens.plans.tables import raw_lines, sales_lines, source_files
 
 # The default range of the date lookup: one month, zoneless.
 DEFAULT_RANGE = ("2010-03-01 00:00:00", "2010-04-01 00:00:00")
 
+# Choices that the dashboard opens with: none, two neighbouring markets, and last autumn's best sellers at home.
+DEFAULT_SELECTIONS = {
+    1: {},
+    2: {"Country": ["Germany", "France"]},
+    3: {"Country": ["United Kingdom"], "month": ["2010-11", "2011-11"], "ParetoSegment": ["Top 10%"]},
+}
+
 # Default query for sql_over_transactions: chained CTEs from lines to
 # invoices to customers, reporting order value per country.
 DEFAULT_SQL = """
@@ -197,6 +218,28 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.demand_forecast(sales_lines(spark, data_dir))
 
 
+def slicer_counts(spark: SparkSession, data_dir: str, selections=DEFAULT_SELECTIONS) -> DataFrame:
+    """What each item of the dashboard's slicers holds under the choices made in the other slicers."""
+    return slicers.slicer_counts(sales_lines(spark, data_dir), selections)
+
+
+def month_range_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table's profile for every range of months, from stored monthly summaries."""
+    path = storage.workspace(spark, "month-summaries")
+    month_summaries.write_month_summaries(sales_lines(spark, data_dir), path)
+    return month_summaries.month_range_profile(spark, path)
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers come back in each month after their first purchase, and what they spend."""
+    return customers.customer_retention(sales_lines(spark, data_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's revenue change between the trading years, split into volume, price and range."""
+    return revenue_changes.revenue_change_drivers(sales_lines(spark, data_dir))
+
+
 # ---- approximate reports for very large tables ---------------------------------------------
 
 
