@@ -18,10 +18,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import CANCELLATION_PREFIX, PRODUCT_CODE_PATTERN, as_number, line_revenue, read_timestamp
-from ledgerlens.operators.cleaning import TYPED_COLUMNS, clean_lines, typed_columns, validate_columns
+from ledgerlens.operators.cleaning import TYPED_COLUMNS, kept_lines, typed_columns, validate_columns
+from ledgerlens.plans.storage import materialize
 
 # What a sale and its cancellation have in common.
 SHARED = ("CustomerID", "StockCode", "Price", "Units")
+# Combinations of these that are sent to every executor; more are joined by shuffle.
+BROADCAST_KEYS = 500_000
 
 
 def cancellation_lines(raw: DataFrame) -> DataFrame:
@@ -91,14 +94,17 @@ def cancelled_sales(raw: DataFrame) -> DataFrame:
     # Dates are read here without failing: filters on them may run before the rules that reject a line.
     raw = raw.withColumn("InvoiceDate", read_timestamp(F.col("InvoiceDate").cast("string")))
     cancelled = cancellation_lines(raw).withColumn("Units", -F.col("Quantity"))
-    cancelled = cancelled.select(*SHARED, F.col("InvoiceDate").alias("at"), F.col("Invoice").alias("label"))
+    cancelled = materialize(cancelled.select(*SHARED, F.col("InvoiceDate").alias("at"), F.col("Invoice").alias("label")))
     able = F.col("at").isNotNull() & F.col("CustomerID").isNotNull()
-    sales = clean_lines(raw).withColumnRenamed("Quantity", "Units")
+    # Few lines are cancelled, so only sales that share their values are worth a shuffle.
+    wanted = materialize(cancelled.select(*SHARED).distinct())
+    if wanted.count() <= BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    sales = kept_lines(raw).withColumn("Units", F.col("Quantity")).join(wanted, list(SHARED), "left_semi")
+    sales = sales.dropDuplicates(list(TYPED_COLUMNS))
     sales = sales.select(*SHARED, F.col("InvoiceDate").alias("at"), F.col("Invoice").alias("label")).where(able)
-    # Few lines are cancelled, so only sales that share their values move on.
-    sales = sales.join(cancelled.select(*SHARED).distinct(), list(SHARED), "left_semi")
     events = sales.withColumn("closes", F.lit(False)).unionByName(cancelled.where(able).withColumn("closes", F.lit(True)))
-    matched = match_last_open(events, SHARED)
+    matched = match_last_open(materialize(events), SHARED)
     rest = cancelled.where(~able).withColumns(
         {"opened_at": F.lit(None).cast("timestamp_ntz"), "opened_label": F.lit(None).cast("string")}
     )

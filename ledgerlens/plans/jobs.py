@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import (
     approximate,
+    articles,
     baskets,
     cancellations,
     cleaning,
@@ -235,6 +236,11 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_retention(sales_lines(spark, data_dir))
 
 
+def split_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles sold under several codes, ranked as one, since a split hides a revenue driver."""
+    return articles.split_products(sales_lines(spark, data_dir))
+
+
 def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's revenue change between the trading years, split into volume, price and range."""
     return revenue_changes.revenue_change_drivers(sales_lines(spark, data_dir))

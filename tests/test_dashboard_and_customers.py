@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import SALES_SCHEMA
 from ledgerlens.functions.expressions import month_text
+from ledgerlens.operators.articles import split_products
 from ledgerlens.operators.month_summaries import month_range_profile, write_month_summaries
 from ledgerlens.operators.pareto import ranked_products
 from ledgerlens.operators.revenue_changes import revenue_change_drivers
@@ -71,8 +72,15 @@ def test_effects_add_up(spark, sf001):
     assert got == {"a": (-0.01, 0.02, 0.0), "b": (0.0, 0.0, -2.0), "c": (0.0, 0.0, 2.0)}
 
 
+def test_case_and_spacing_do_not_split_articles(spark):
+    texts = {"10000": ["Mug", " mug\u00a0", "CUP"], "10001": ["MUG", None], "10002": ["b  a", "A"], "10003": ["B A"], "10004": ["?", "B\ta"], "10005": [" ", None]}
+    rows = [("1", c, t, 1, None, Decimal(1), 1, None, Decimal(c[-1]) + 1) for c, ts in texts.items() for t in ts]
+    got = {r.Name: tuple(r)[1:] for r in split_products(spark.createDataFrame(rows, SALES_SCHEMA)).collect()}
+    assert got == {"MUG": (["10000", "10001"], 7, 4, 3), "B A": (["10002", "10003", "10004"], 20, 2, 1)}
+
+
 def test_empty_table(spark, scratch_dir):
     empty = spark.createDataFrame([], SALES_SCHEMA)
     write_month_summaries(empty, f"{scratch_dir}/months")
     assert month_range_profile(spark, f"{scratch_dir}/months").collect() == []
-    assert slicer_counts(empty, {1: {}}).collect() == revenue_change_drivers(empty).collect() == []
+    assert slicer_counts(empty, {1: {}}).collect() == revenue_change_drivers(empty).collect() == split_products(empty).collect() == []
