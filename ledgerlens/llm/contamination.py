@@ -38,6 +38,21 @@ FOLD[IS_SPACE] = 32
 TABLE_BITS = 22
 
 
+def fold(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-case bytes with one space for each run of white space: bytes, row offsets, and each byte's old place."""
+    data = FOLD[data]
+    kept = np.ones(len(data), bool)
+    kept[1:] = (data[1:] != 32) | (data[:-1] != 32)
+    kept[offsets[:-1][offsets[:-1] < offsets[1:]]] = True  # runs end with their row
+    places = np.flatnonzero(kept)
+    return data[places], np.searchsorted(places, offsets), places
+
+
+def _folded_text(text: str) -> bytes:
+    data = np.frombuffer(text.encode(), np.uint8)
+    return fold(data, np.array([0, len(data)]))[0].tobytes().strip()
+
+
 def _grams(data: np.ndarray, q: int) -> np.ndarray:
     """The bytes of each q-gram (q up to 8) as one integer."""
     out = np.zeros(max(0, len(data) - q + 1), np.uint64)
@@ -77,8 +92,11 @@ class Items:
     """One block of benchmark items, indexed by q-gram."""
 
     def __init__(self, rows: list[tuple[int, str]], q: int, edit_share: float):
+        rows = [(i, _folded_text(t)) for i, t in rows]
         self.q, self.ids = q, [i for i, _ in rows]
-        self.texts = [FOLD[np.frombuffer(t.encode(), np.uint8)] for _, t in rows]
+        self.texts = [np.frombuffer(t, np.uint8) for _, t in rows]
+        # These have no q-gram, and no edit is allowed in them.
+        self.short = [(k, t) for k, (_, t) in enumerate(rows) if 0 < len(t) < q]
         self.longest = max(map(len, self.texts))
         self.budgets = np.array([int(edit_share * len(t)) for t in self.texts], np.int64)
         least = np.array([len(t) for t in self.texts]) - q + 1 - q * self.budgets
@@ -120,9 +138,22 @@ class Items:
             start = int(band[k] - 1) * (e + 1) - self.longest - r * apart - int(offsets[r])
             yield r, i, max(0, start - e), start + 2 * (e + 1) + m + e
 
+    def exact(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[tuple[int, int], tuple[int, int]]]:
+        """The first place of each short item in each row, in the form of ``find``."""
+        text = data.tobytes()
+        for item, wanted in self.short:
+            at = text.find(wanted)
+            while at >= 0:
+                row = int(np.searchsorted(offsets, at, "right")) - 1
+                end = at + len(wanted)
+                if end <= offsets[row + 1]:
+                    yield (row, item), (0, end - int(offsets[row]))
+                    at = int(offsets[row + 1]) - 1
+                at = text.find(wanted, at + 1)
+
     def find(self, data: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
         """For each (row, item) found: edits and the end of its best match."""
-        best: dict[tuple[int, int], tuple[int, int]] = {}
+        best = dict(self.exact(data, offsets))
         for row, item, a, b in self.regions(data, offsets):
             text = data[offsets[row] : offsets[row + 1]]
             edits, end = best_match(self.texts[item].tobytes(), text[a : max(a, b)].tobytes())
@@ -136,9 +167,11 @@ def _scan(shared):
         items = Items(*shared.value)
         for batch in batches:
             ids, out = batch.column(0), []
-            for first, data, offsets in text_chunks(batch.column(1)):
-                for (row, item), (edits, end) in items.find(FOLD[data], offsets).items():
+            for first, data, before in text_chunks(batch.column(1)):
+                data, offsets, places = fold(data, before)
+                for (row, item), (edits, end) in items.find(data, offsets).items():
                     start = max(0, end - len(items.texts[item]))
+                    start, end = places[offsets[row] + start] - before[row], places[offsets[row] + end - 1] + 1 - before[row]
                     out.append((ids[first + row].as_py(), items.ids[item], start, end, edits))
             frame = pd.DataFrame(out, columns=["doc_id", "item_id", "start", "end", "edits"])
             yield pa.RecordBatch.from_pandas(
@@ -167,10 +200,10 @@ def find_leaks(
 ) -> DataFrame:
     """Every (document, benchmark item) pair where the document holds the item.
 
-    Case and the kind of white space do not count, and up to ``edit_share`` of
-    an item's bytes may be edited.  Returns ``doc_id, item_id, start, end,
-    edits``: the best match and about where its bytes lie.  Items shorter than
-    ``q`` bytes are not searched.  Null and empty texts match nothing, an empty
+    Case and the kind and amount of white space do not count, and up to
+    ``edit_share`` of an item's bytes may be edited.  Returns ``doc_id, item_id,
+    start, end, edits``: the best match and about where its bytes lie.  Items
+    shorter than ``q`` bytes must occur as they are.  Null and empty texts match nothing, an empty
     benchmark gives no rows, and repeated rows are reported one by one.
     """
     spark = docs.sparkSession

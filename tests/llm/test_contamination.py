@@ -39,10 +39,32 @@ def test_finds_planted_items_only(spark):
         (7, "", set()),
     ]
     rows = [(i, t, None, None, 0) for i, t, _ in texts] + documents()
-    benchmark = spark.createDataFrame([*enumerate(items), (8, None), (9, " "), (10, "tiny")], "item_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (8, None), (9, " "), (10, "t1ny"), (11, "\t\n")], "item_id long, text string")
     frame = clashing(spark.createDataFrame(rows, SCHEMA).repartition(3))
     for block in (1_000_000, 100):
         found = {(r.doc_id, r.item_id) for r in find_leaks(frame, benchmark, block_bytes=block).collect()}
         assert found == {(i, item) for i, _, held in texts for item in held}
     assert find_leaks(frame, benchmark.limit(0)).collect() == []
     assert find_leaks(frame.limit(0), benchmark).collect() == []
+
+
+def test_equals_alignment_of_all_pairs(spark):
+    rng = random.Random(9)
+    items = [prose(rng, n) for n in (8, 20, 40)] + ["q 7 z", " x9\tx9 "]
+    texts = ["", " ", "q 7", " z", "q  7\n z", "aq 7 zb", "x9x9", "\n x9  x9"]
+    for item in items[:3] * 6:
+        changed = list(item)
+        for _ in range(rng.randrange(6)):
+            changed[rng.randrange(len(changed))] = rng.choice("xyz ")
+        texts.append(f"{prose(rng, 9)}  {''.join(changed).replace(' ', rng.choice([' ', '  ', ' \n\t']))}  {prose(rng, 5)}")
+    found = find_leaks(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"),
+    ).collect()
+    plain = [" ".join(t.split()).encode() for t in items]
+    least = {(d, i): edits(p, " ".join(t.split()).encode()) for d, t in enumerate(texts) for i, p in enumerate(plain)}
+    want = {pair: n for pair, n in least.items() if n <= int(0.05 * len(plain[pair[1]]))}
+    assert {(r.doc_id, r.item_id): r.edits for r in found} == want and len(want) > 12
+    for r in found:
+        if r.edits == 0:
+            assert " ".join(texts[r.doc_id][r.start : r.end].split()) == " ".join(items[r.item_id].split())
