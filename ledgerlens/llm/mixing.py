@@ -22,8 +22,10 @@ from ledgerlens.plans.storage import materialize
 
 # Expected documents of one block.
 BLOCK_DOCS = 1_000
-# Words of one output shard: about 1 GB of text.
+# Most words of one output shard: about 1 GB of text.
 SHARD_WORDS = 200_000_000
+# Levels of the splitting tree at least, so that a small mix also comes in shards to be read side by side.
+LEAST_LEVELS = 3
 # Plans of up to this many sources (one short row each) are sent to every executor.
 BROADCAST_SOURCES = 100_000
 # No document is repeated more often than this.
@@ -114,7 +116,7 @@ def mix_sources(
     draws = blocks.where(copies > 0).select("place", "block", "left", F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
     words = totals.agg(F.sum("source_size")).first()[0] or 0
     dealt = (
-        _deal(draws, max(0, int(-(-words // shard_words) - 1).bit_length()), seed)
+        _deal(draws, max(LEAST_LEVELS, int(-(-words // shard_words) - 1).bit_length()), seed)
         .groupBy("place", "block")
         .agg(F.max("left").alias("left"), F.sort_array(F.collect_list(F.struct("copy", "shard")))["shard"].alias("shards"))
     )

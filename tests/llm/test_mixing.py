@@ -66,5 +66,15 @@ def test_rows_with_null_and_repeated_ids_are_mixed_once_for_each_copy(spark):
     assert {k: n for k, n in taken.items() if n} == {k: n for k, n in mixed.items() if n}
 
 
+def test_small_mixes_are_split_evenly(spark):
+    rows = [(i, f"w{i} x", None, "ab"[i % 3 == 0], 4) for i in range(2_000)]
+    shards = defaultdict(int)
+    for r in mix_sources(spark.createDataFrame(rows, SCHEMA), block_docs=10).collect():
+        for shard in r.shards:
+            shards[shard] += 1
+    assert sorted(shards) == list(range(8))
+    assert max(shards.values()) < 1.5 * min(shards.values())
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).collect() == []
