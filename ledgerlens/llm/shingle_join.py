@@ -9,9 +9,15 @@ only a passage in common rarely agree on a whole part.
 Signatures only propose pairs, and every proposed pair is verified on the full
 sets.  At first a document is compared only with the set that its signature
 groups propose most often; verified links merge components, so copies by the
-thousand never meet each other one by one.  Then a few hubs of each group that
-still holds several components meet all other members and leave the group, more
-of them in each round, until no group has an untested pair of two components.
+thousand never meet each other one by one.
+
+What is left are sets that agree with others on a part but are not similar to
+their hub, for instance copies with too many edits.  These are regrouped by
+their rarest shingles: two similar sets must have one in common.  In a heavily
+edited copy these are its edits, so it no longer meets the copies of the same
+original that were edited elsewhere.  Then a few hubs of each group that still
+holds several components meet all other members and leave the group, more of
+them in each round, until no group has an untested pair of two components.
 """
 
 from __future__ import annotations
@@ -22,7 +28,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.shipping import ship_by_value
@@ -46,6 +52,10 @@ PARITY_WORDS = 16
 # Hubs that leave a group in the first round that has all pairs of its hubs tested, and their growth from round to round.
 HUBS = 1
 HUB_GROWTH = 8
+# Size classes between a size and its double.  Narrow classes let sets of nearly equal size meet on fewer of their shingles.
+SIZE_CLASSES = 16
+# Side of a set in a group whose members may all meet.
+ANY_SIDE = 0
 SEEDS = mix64(np.arange(1, SIGNATURES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -185,37 +195,76 @@ def _linked(groups: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     )
     shared = F.size("shingles") - F.coalesce("alone", F.lit(0))
     able = sets.join(alone, "id", "left").select("id", shared.alias("shared")).where(100 * F.col("shared") >= PERCENT * F.size("shingles"))
-    groups = stored(groups.join(able, "id"), folder)
-    links = tested = None
-    labels, hubs = groups.select("id", F.col("id").alias("component")).limit(0), HUBS
+    none = groups.select("id", F.col("id").alias("component")).limit(0)
+    groups = _mixed(groups.join(able, "id").withColumn("side", F.lit(ANY_SIDE)), none, folder)
+    tested = stored(_first_choices(groups), folder)
+    links = _verify(tested, sets, folder)
+    labels = connected_components(links, folder) if links.head(1) else none
+    left = stored(_mixed(groups, labels, folder).select("id", "n").distinct(), folder)
+    groups, hubs = _by_rare_shingles(left, sets, folder), HUBS
     while True:
         groups = _mixed(groups, labels, folder)
         if not groups.head(1):
             return labels
-        if tested is None:
-            pairs = stored(_first_choices(groups), folder)
-            tested = pairs
-        else:
-            pairs = stored(_hub_pairs(groups, hubs).join(tested, ["a", "b"], "left_anti"), folder)
-            tested = tested.union(pairs)
-            groups, hubs = groups.where(F.col("place") > hubs), hubs * HUB_GROWTH
+        pairs = stored(_hub_pairs(groups, hubs).join(tested, ["a", "b"], "left_anti"), folder)
+        tested = tested.union(pairs)
+        groups, hubs = groups.where(F.col("place") > hubs), hubs * HUB_GROWTH
         new = _verify(pairs, sets, folder)
         if new.head(1):
-            links = new if links is None else links.union(new)
+            links = links.union(new)
             labels = connected_components(links, folder)
 
 
+def _by_rare_shingles(members: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
+    """Groups of the ``members`` (``id, n``) in which any two similar ones meet.
+
+    Shingles are ordered from rare to common.  If the first one that two sets
+    have in common comes late in either, too few are left for the sets to be
+    similar.  So a set joins the groups of its first shingles only, and of
+    fewer of them the larger the partner is.  A group is one shingle and the
+    size classes of both partners.  ``shared`` is the most that a set can have
+    in common with another from this shingle on.
+    """
+    held = only_ids(sets.select("id", F.explode("shingles").alias("shingle")), members.select("id"), "id")
+    often = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    one = Window.partitionBy("id")
+    # Shingles of only one set come first; they are counted but lead to nobody.
+    after = F.count(F.lit(1)).over(one) - F.row_number().over(one.orderBy("sets", "shingle")) + 1
+    rare = held.join(often, "shingle").select("id", "shingle", after.alias("shared")).join(members, "id")
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log2(size) * SIZE_CLASSES)
+
+    least, most = F.col("n") * PERCENT / 100, F.col("n") * 100 / PERCENT
+    # The tolerance keeps sizes on a limit in, whatever rounding does.
+    partner = F.explode(F.sequence(size_class(least - 1e-6), size_class(most + 1e-6)))
+    rare = rare.where(100 * F.col("shared") >= PERCENT * F.col("n")).withColumn("own", size_class(F.col("n"))).withColumn("partner", partner)
+    smallest = F.greatest(F.pow(F.lit(2.0), F.col("partner") / SIZE_CLASSES), least) - 1e-6
+    return stored(
+        rare.where((100 + PERCENT) * F.col("shared") >= PERCENT * (F.col("n") + smallest)).select(
+            F.xxhash64("shingle", F.least("own", "partner"), F.greatest("own", "partner")).alias("signature"),
+            "id",
+            "n",
+            "shared",
+            F.signum(F.col("own") - F.col("partner")).cast("int").alias("side"),
+        ),
+        folder,
+    )
+
+
 def _mixed(groups: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     """The signature groups that still hold more than one component, with each member's component and place.
 
-    The most typical set, the one with the fewest shingles of its own, comes first.
+    In a group of two size classes, both must have members; ``side`` is -1 in the smaller and 1 in the larger class,
+    and ``ANY_SIDE`` where all members may meet.  The most typical set, the one with the fewest shingles of its own, comes first.
     """
     group = Window.partitionBy("signature")
     typical = group.orderBy((F.col("shared") / F.col("n")).desc(), F.col("n").desc(), F.col("id").desc())
-    known = groups.select("signature", "id", "n", "shared").join(labels, "id", "left")
+    known = groups.select("signature", "id", "n", "shared", "side").join(labels, "id", "left")
     known = known.withColumn("component", F.coalesce("component", "id")).withColumn("place", F.row_number().over(typical))
     ends = known.withColumn("low", F.min("component").over(group)).withColumn("high", F.max("component").over(group))
-    return stored(ends.where("low != high").select("signature", "id", "n", "shared", "component", "place"), folder)
+    ends = ends.withColumn("sides", F.min("side").over(group) * F.max("side").over(group))
+    return stored(ends.where("low != high and sides <= 0").select("signature", "id", "n", "shared", "side", "component", "place"), folder)
 
 
 def _hub_pairs(groups: DataFrame, hubs: int) -> DataFrame:
@@ -227,7 +276,7 @@ def _hub_pairs(groups: DataFrame, hubs: int) -> DataFrame:
     hub = groups.where(F.col("place") <= hubs).select("signature", *[F.col(c).alias(f"hub_{c}") for c in groups.columns[1:]])
     sizes = F.col("n") + F.col("hub_n")
     room = (100 + PERCENT) * F.least("shared", "hub_shared") >= PERCENT * sizes
-    other = (F.col("place") > F.col("hub_place")) & (F.col("component") != F.col("hub_component"))
+    other = (F.col("place") > F.col("hub_place")) & (F.col("component") != F.col("hub_component")) & (F.col("side") == -F.col("hub_side"))
     pairs = groups.withColumnRenamed("signature", "of").join(hub, (F.col("of") == F.col("signature")) & other & room)
     return pairs.select(F.col("id").alias("a"), F.col("hub_id").alias("b"), sizes.alias("sizes")).distinct()
 
