@@ -26,6 +26,8 @@ BLOCK_DOCS = 1_000
 SHARD_WORDS = 200_000_000
 # Levels of the splitting tree at least, so that a small mix also comes in shards to be read side by side.
 LEAST_LEVELS = 3
+# Pieces of a shard that are shuffled apart, about 128 MB of text each.
+SHARD_PIECES = 8
 # Plans of up to this many sources (one short row each) are sent to every executor.
 BROADCAST_SOURCES = 100_000
 # No document is repeated more often than this.
@@ -138,10 +140,14 @@ def mix_sources(
 
 
 def write_mix(docs: DataFrame, mix: DataFrame, path: str, seed: int = 17) -> None:
-    """Write the mixed documents, one folder per shard, in random order within each shard."""
-    mixed_rows(docs, mix, seed).repartition("shard").sortWithinPartitions("shard", "position").drop("position").write.partitionBy(
-        "shard"
-    ).parquet(path)
+    """Write the mixed documents, one folder per shard, each of its files in random order."""
+    shuffled_rows(docs, mix, seed).drop("position").write.partitionBy("shard").parquet(path)
+
+
+def shuffled_rows(docs: DataFrame, mix: DataFrame, seed: int = 17) -> DataFrame:
+    """``mixed_rows``, dealt at random to the pieces of their shard and shuffled there."""
+    piece = F.pmod("position", F.lit(SHARD_PIECES))
+    return mixed_rows(docs, mix, seed).repartition("shard", piece).sortWithinPartitions("shard", piece, "position")
 
 
 def mixed_rows(docs: DataFrame, mix: DataFrame, seed: int = 17) -> DataFrame:

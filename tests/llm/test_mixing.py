@@ -1,7 +1,9 @@
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from corpus import SCHEMA, clashing, documents, words
-from ledgerlens.llm.mixing import mix_sources, mixed_rows, source_targets
+from ledgerlens.llm.mixing import mix_sources, mixed_rows, source_targets, write_mix
 
 
 def targets(sizes, weights=(1, 2, 3), most=3):
@@ -78,3 +80,19 @@ def test_small_mixes_are_split_evenly(spark):
 
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_written_mix_is_shuffled_within_its_shards(spark, scratch_dir):
+    rows = [(i, f"w{i} x", None, "a", 4) for i in range(3_000)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    mix = mix_sources(frame, block_docs=100)
+    write_mix(frame, mix, f"{scratch_dir}/mix")
+    written = spark.read.parquet(f"{scratch_dir}/mix")
+    assert sorted((r.shard, r.doc_id) for r in written.collect()) == sorted((s, r.doc_id) for r in mix.collect() for s in r.shards)
+    files = defaultdict(list)
+    for r in written.select("doc_id", F.input_file_name().alias("file")).collect():
+        files[r.file].append(r.doc_id)
+    assert len(files) >= 8
+    # In a random order about half of all neighbours ascend.
+    pairs = [a < b for ids in files.values() for a, b in zip(ids, ids[1:])]
+    assert 0.4 < sum(pairs) / len(pairs) < 0.6
