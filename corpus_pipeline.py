@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.contamination import find_leaks
 from ledgerlens.llm.exact_dedup import exact_duplicates
 from ledgerlens.llm.frames import only_ids, without_ids
-from ledgerlens.llm.mixing import mix_sources, mixed_rows
+from ledgerlens.llm.mixing import mix_sources, shuffled_rows
 from ledgerlens.llm.quality import score_quality
 from ledgerlens.llm.shingle_join import similar_documents
 from ledgerlens.plans.storage import materialize, workspace
@@ -51,8 +51,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: a row for each copy that the source weights take, with its shard and place there."""
-    return mixed_rows(docs, mix_sources(docs))
+    """The training mix: a row for each copy that the source weights take, shuffled within its shard."""
+    return shuffled_rows(docs, mix_sources(docs))
 
 
 STAGES = [
