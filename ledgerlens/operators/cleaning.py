@@ -156,12 +156,27 @@ def clean_lines(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     return with_line_revenue(typed.dropDuplicates(list(TYPED_COLUMNS)))
 
 
+def _equal_together(typed: DataFrame) -> DataFrame:
+    """Typed rows, placed so that equal ones share a partition.
+
+    Few lines repeat.  Folding them before they are moved would hold nearly
+    every line that a task reads in memory, however large its file is.
+    """
+    return typed.repartition(*TYPED_COLUMNS)
+
+
 def with_reason(raw: DataFrame) -> DataFrame:
     """Raw rows plus ``reason``, the first rule each fails (null when kept)."""
     validate_columns(raw)
     return raw.withColumn("reason", rejection_reason(raw))
 
 
+def _counted_groups(raw: DataFrame) -> DataFrame:
+    """Kept lines without repeats, as ``copies`` of each."""
+    typed = raw.where(passes_all_rules(raw)).select(*typed_columns(raw))
+    return _equal_together(typed).groupBy(*TYPED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def _stage_groups(raw: DataFrame) -> DataFrame:
     """Rows grouped by (reason, nine normalised columns) with their multiplicity.
 
@@ -228,6 +243,5 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 def duplicate_line_groups(raw: DataFrame) -> DataFrame:
     """Kept lines that occurred more than once, with the number of copies merged."""
     validate_columns(raw)
-    typed = raw.where(passes_all_rules(raw)).select(*typed_columns(raw))
-    groups = typed.groupBy(*TYPED_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    groups = _counted_groups(raw).where(F.col("copies") >= 2)
     return groups.select(*TYPED_COLUMNS, line_revenue(F.col("Quantity"), F.col("Price")).alias("LineRevenue"), "copies")

@@ -105,3 +105,10 @@ def test_named_date_format(spark):
     bad = spark.createDataFrame([("500003", "10003", "JUG", "1", "2009-12-01 07:45:00", "1", "12003", "UK")], raw.schema)
     with pytest.raises(Exception):
         cleaning.clean_lines(bad, "M/d/yyyy H:mm").collect()
+
+
+@pytest.mark.parametrize("report", ["duplicate_line_groups"])
+def test_lines_move_before_repeats_fold(raw, capsys, report):
+    getattr(cleaning, report)(raw).explain()
+    moves = capsys.readouterr().out.split("Exchange hashpartitioning(Invoice")[1:]
+    assert moves and all("Aggregate(keys=[Invoice" not in plan.split("Exchange SinglePartition")[0] for plan in moves)
