@@ -197,14 +197,10 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
     Each rejected row counts for the first rule it fails; the duplicate stage
     is kept rows minus distinct kept rows.
     """
-    groups = _stage_groups(raw)
     reason = F.col("reason")
-    sums = [
-        F.coalesce(F.sum(F.when(reason == s, F.col("copies"))), F.lit(0)).cast("long").alias(s)
-        for s in STAGES
-    ]
-    dup = F.coalesce(F.sum(F.when(reason.isNull(), F.col("copies") - 1)), F.lit(0)).cast("long")
-    totals = groups.agg(*sums, dup.alias(DUPLICATE_STAGE))
+    sums = [F.count_if(F.coalesce(reason == s, F.lit(False))).cast("long").alias(s) for s in STAGES]
+    dup = F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long")
+    totals = with_reason(raw).agg(*sums).crossJoin(_counted_groups(raw).agg(dup.alias(DUPLICATE_STAGE)))
     stages = list(STAGES) + [DUPLICATE_STAGE]
     rows = F.array(
         *[
