@@ -146,14 +146,12 @@ def kept_lines(raw: DataFrame, date_format: str | None = None) -> DataFrame:
 def clean_lines(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     """Typed, filtered, de-duplicated sales lines with a line revenue.
 
-    Rows equal in all nine output columns collapse to one.  The collapse is
-    a hash aggregate on the eight typed columns (the revenue follows from
-    them), so repeats within a task merge before the shuffle and no single
-    key concentrates the exchange.
+    Rows equal in all nine output columns collapse to one.  Repeats are found
+    on the eight typed columns, since the revenue follows from them.
     """
     validate_columns(raw)
     typed = raw.where(passes_all_rules(raw)).select(*typed_columns(raw, date_format))
-    return with_line_revenue(typed.dropDuplicates(list(TYPED_COLUMNS)))
+    return with_line_revenue(_equal_together(typed).dropDuplicates(list(TYPED_COLUMNS)))
 
 
 def _equal_together(typed: DataFrame) -> DataFrame:
