@@ -175,20 +175,6 @@ def _counted_groups(raw: DataFrame) -> DataFrame:
     return _equal_together(typed).groupBy(*TYPED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def _stage_groups(raw: DataFrame) -> DataFrame:
-    """Rows grouped by (reason, nine normalised columns) with their multiplicity.
-
-    Rejected rows carry null normalised columns, so each rule forms one group;
-    partial aggregation folds those map-side.  Only kept rows are normalised.
-    """
-    tagged = with_reason(raw)
-    kept = F.col("reason").isNull()
-    cols = [F.when(kept, c) for c in typed_columns(tagged)]
-    names = list(TYPED_COLUMNS)
-    projected = tagged.select(F.col("reason"), *[c.alias(n) for c, n in zip(cols, names)])
-    return projected.groupBy("reason", *names).agg(F.count(F.lit(1)).alias("copies"))
-
-
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
     """Rows removed per stage, in rule order; always six rows.
 
@@ -215,10 +201,10 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
 
 def row_reconciliation(raw: DataFrame) -> DataFrame:
     """One row: lines loaded, kept after cleaning, and removed."""
-    groups = _stage_groups(raw)
-    loaded = F.coalesce(F.sum("copies"), F.lit(0)).cast("long")
-    kept = F.count_if(F.col("reason").isNull()).cast("long")
-    return groups.agg(loaded.alias("RowsLoaded"), kept.alias("RowsKept")).select(
+    validate_columns(raw)
+    loaded = raw.agg(F.count(F.lit(1)).alias("RowsLoaded"))
+    kept = _counted_groups(raw).agg(F.count(F.lit(1)).alias("RowsKept"))
+    return loaded.crossJoin(kept).select(
         "RowsLoaded", "RowsKept", (F.col("RowsLoaded") - F.col("RowsKept")).alias("RowsRemoved")
     )
 

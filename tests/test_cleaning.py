@@ -107,7 +107,7 @@ def test_named_date_format(spark):
         cleaning.clean_lines(bad, "M/d/yyyy H:mm").collect()
 
 
-@pytest.mark.parametrize("report", ["duplicate_line_groups", "cleaning_funnel", "clean_lines"])
+@pytest.mark.parametrize("report", ["duplicate_line_groups", "cleaning_funnel", "clean_lines", "row_reconciliation"])
 def test_lines_move_before_repeats_fold(raw, capsys, report):
     getattr(cleaning, report)(raw).explain()
     moves = capsys.readouterr().out.split("Exchange hashpartitioning(Invoice")[1:]
