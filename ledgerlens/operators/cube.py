@@ -44,7 +44,8 @@ def dashboard_cube(lines: DataFrame, fraction: float = DEFAULT_FRACTION) -> Data
     cells = cells.select("*", F.inline(subsets))
     cells = cells.withColumns({c: F.when(F.col(flag), F.col(c)) for flag, c in DIMENSIONS.items()})
     sums = ("Lines", "Units", "Revenue")
-    cells = cells.groupBy(*DIMENSIONS, *keys).agg(*[F.sum(c).alias(c) for c in sums])
+    # Moved before they fold again, or a task would hold its rows for all subsets in memory.
+    cells = cells.repartition(*DIMENSIONS, *keys).groupBy(*DIMENSIONS, *keys).agg(*[F.sum(c).alias(c) for c in sums])
     known = F.col("value").isNotNull()
     totals = cells.groupBy(*DIMENSIONS, *DIMENSIONS.values()).agg(
         *[F.sum(c).alias(c) for c in sums], *[F.count_if(known & (F.col("measure") == m)).alias(m) for m in DISTINCT]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import SALES_SCHEMA
 from ledgerlens.functions.expressions import month_text
 from ledgerlens.operators.articles import split_products
+from ledgerlens.operators.cube import dashboard_cube
 from ledgerlens.operators.month_summaries import month_range_profile, write_month_summaries
 from ledgerlens.operators.pareto import ranked_products
 from ledgerlens.operators.revenue_changes import revenue_change_drivers
@@ -84,3 +85,9 @@ def test_empty_table(spark, scratch_dir):
     write_month_summaries(empty, f"{scratch_dir}/months")
     assert month_range_profile(spark, f"{scratch_dir}/months").collect() == []
     assert slicer_counts(empty, {1: {}}).collect() == revenue_change_drivers(empty).collect() == split_products(empty).collect() == []
+
+
+def test_cube_moves_rows_of_all_subsets_before_they_fold(spark, sf001, capsys):
+    dashboard_cube(sales_lines(spark, sf001)).explain()
+    moves = capsys.readouterr().out.split("Exchange hashpartitioning(by_month")
+    assert len(moves) == 3 and "Aggregate(keys=[by_month" not in moves[-1]
