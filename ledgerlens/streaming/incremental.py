@@ -5,9 +5,9 @@ delivered files) to ``foreachBatch``.  Each batch:
 
 1. cleans its lines by the same rules as the batch jobs and collapses
    repeats inside the batch;
-2. drops lines already stored by earlier batches (an anti join on all nine
-   columns, nulls equal, against earlier lines first narrowed to the batch's
-   invoices), so a repeat of an earlier line is never stored twice;
+2. drops lines already stored by earlier batches, so a repeat of an earlier
+   line is never stored twice; only a 128-bit fingerprint of each earlier line
+   is moved for that, never the line itself;
 3. writes, under the batch's own ``batch=<id>`` folder, the new lines, the
    new (product, invoice) pairs, per-product increments and the batch's funnel
    counts.
@@ -25,14 +25,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerlens.functions.columns import RAW_COLUMNS, SALES_COLUMNS, SALES_SCHEMA
 from ledgerlens.functions.expressions import whole_seconds
-from ledgerlens.operators.cleaning import DUPLICATE_STAGE, STAGES, clean_lines, with_reason
+from ledgerlens.operators.cleaning import DUPLICATE_STAGE, STAGES, TYPED_COLUMNS, kept_lines, with_reason
 from ledgerlens.sources.delimited import accepted_csv_lines
 from ledgerlens.sources.files import csv_files
 
@@ -40,8 +40,8 @@ BATCH_COLUMN = "batch"
 # Every this many batches, a batch also writes the product totals so far, so that
 # reading the totals never has to sum the increments of every batch since the start.
 SNAPSHOT_EVERY = 20
-# Distinct invoices of one batch up to which they are broadcast to narrow the earlier rows.
-BROADCAST_KEYS = 500_000
+# The two 64-bit halves of a line's fingerprint.
+FINGERPRINT = ("_print_a", "_print_b")
 _FUNNEL_STAGES = list(STAGES) + [DUPLICATE_STAGE]
 
 
@@ -97,32 +97,28 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
-def _batch_invoices(raw: DataFrame) -> DataFrame | None:
-    """The batch's invoices to narrow earlier rows by, or None when too many to broadcast.
+def _fingerprint() -> list[Column]:
+    """Two independent 64-bit hashes of the typed columns, from which the revenue follows.
 
-    Only an earlier row with one of the batch's invoices can repeat a batch
-    row.  The invoices are few, bounded by the trigger's batch size, and are
-    broadcast only when counted under ``BROADCAST_KEYS``; the earlier rows
-    are then narrowed before any shuffle instead of all being shuffled.  They
-    come from the raw batch, a superset of the kept lines' invoices, so one
-    count serves both anti joins of the batch.
+    Together they tell lines apart: among a billion different lines, any two
+    share both with a probability of about 1e-21.  A hash skips nulls, so
+    which columns are null is hashed as well.
     """
-    keys = raw.select("Invoice").where(F.col("Invoice").isNotNull()).distinct()
-    if keys.count() > BROADCAST_KEYS:
-        return None
-    return F.broadcast(keys)
-
+    nulls = [F.col(c).isNull() for c in TYPED_COLUMNS]
+    first = F.xxhash64(*nulls, *TYPED_COLUMNS)
+    second = F.xxhash64(F.lit("second"), *reversed(TYPED_COLUMNS), *nulls)
+    return [first.alias(FINGERPRINT[0]), second.alias(FINGERPRINT[1])]
 
-def _earlier_of_batch(old: DataFrame, keys: DataFrame | None) -> DataFrame:
-    return old if keys is None else old.join(keys, "Invoice", "left_semi")
 
+def _new_lines(raw: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Cleaned lines of a batch, each once, without those among the ``earlier`` ones.
 
-def _null_safe_anti(new: DataFrame, old: DataFrame | None, columns, keys: DataFrame | None) -> DataFrame:
-    if old is None:
-        return new
-    old = _earlier_of_batch(old, keys)
-    cond = [new[c].eqNullSafe(old[c]) for c in columns]
-    return new.join(old, cond, "left_anti")
+    Lines are placed by fingerprint once, which serves both comparisons.
+    """
+    lines = kept_lines(raw).select("*", *_fingerprint()).repartition(*FINGERPRINT)
+    if earlier is not None:
+        lines = lines.join(earlier.select(*_fingerprint()), list(FINGERPRINT), "left_anti")
+    return lines.dropDuplicates([*FINGERPRINT, *SALES_COLUMNS]).select(*SALES_COLUMNS)
 
 
 _PAIR_SCHEMA = "StockCode string, Invoice string, batch long"
@@ -132,59 +128,57 @@ _LINES_SCHEMA = StructType(list(SALES_SCHEMA.fields) + [StructField(BATCH_COLUMN
 def process_batch(raw: DataFrame, batch_id: int, tables: StreamTables) -> None:
     """Clean one micro-batch of raw lines and record its new lines, pairs, increments and funnel."""
     spark = raw.sparkSession
-    raw = raw.select(*RAW_COLUMNS).persist()
-    try:
-        tagged = with_reason(raw)
-        rule_counts = tagged.groupBy("reason").count().collect()
-        kept_rows = next((r["count"] for r in rule_counts if r["reason"] is None), 0)
-
-        keys = _batch_invoices(raw)
-        distinct_kept = clean_lines(raw)
-        earlier_lines = _earlier(spark, tables.lines, batch_id, _LINES_SCHEMA)
-        new_lines = _null_safe_anti(distinct_kept, earlier_lines, SALES_COLUMNS, keys)
-        written = Observation(f"lines-{batch_id}")
-        _write_batch(new_lines.observe(written, F.count(F.lit(1)).alias("n")), tables.lines, batch_id)
-        stored = spark.read.parquet(f"{tables.lines}/{BATCH_COLUMN}={batch_id}")
-
-        new_pairs = stored.select("StockCode", "Invoice").distinct()
-        earlier_pairs = _earlier(spark, tables.pairs, batch_id, _PAIR_SCHEMA)
-        if earlier_pairs is not None:
-            new_pairs = new_pairs.join(_earlier_of_batch(earlier_pairs, keys), ["StockCode", "Invoice"], "left_anti")
-        _write_batch(new_pairs, tables.pairs, batch_id)
-        pairs = spark.read.parquet(f"{tables.pairs}/{BATCH_COLUMN}={batch_id}")
-
-        sums = stored.groupBy("StockCode").agg(
-            F.max("Description").alias("ProductDescription"),
-            F.sum("Quantity").cast("long").alias("units"),
-            F.sum("LineRevenue").cast("decimal(38,4)").alias("revenue"),
-        )
-        orders = pairs.groupBy("StockCode").agg(F.count(F.lit(1)).cast("long").alias("orders"))
-        increments = sums.join(orders, "StockCode", "full_outer").select(
-            "StockCode",
-            "ProductDescription",
-            F.coalesce("units", F.lit(0)).cast("long").alias("units"),
-            F.coalesce("revenue", F.lit(0)).cast("decimal(38,4)").alias("revenue"),
-            F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
-        )
-        _write_batch(increments, tables.products, batch_id)
-        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
-            _write_product_snapshot(spark, tables, batch_id)
-
-        new_count = int(written.get.get("n", 0))
-        counts = {r["reason"]: r["count"] for r in rule_counts if r["reason"] is not None}
-        rows = [(i + 1, s, int(counts.get(s, 0))) for i, s in enumerate(STAGES)]
-        rows.append((len(STAGES) + 1, DUPLICATE_STAGE, int(kept_rows - new_count)))
-        funnel = spark.createDataFrame(rows, "StageOrder long, Stage string, RowsRemoved long")
-        _write_batch(funnel.coalesce(1), tables.funnel, batch_id)
-    finally:
-        raw.unpersist()
+    raw = raw.select(*RAW_COLUMNS)
+    rule_counts = with_reason(raw).groupBy("reason").count().collect()
+    kept_rows = next((r["count"] for r in rule_counts if r["reason"] is None), 0)
+
+    new_lines = _new_lines(raw, _earlier(spark, tables.lines, batch_id, _LINES_SCHEMA))
+    written = Observation(f"lines-{batch_id}")
+    _write_batch(new_lines.observe(written, F.count(F.lit(1)).alias("n")), tables.lines, batch_id)
+    stored = spark.read.schema(SALES_SCHEMA).parquet(f"{tables.lines}/{BATCH_COLUMN}={batch_id}")
+
+    new_pairs = stored.select("Invoice", "StockCode").distinct()
+    earlier_pairs = _earlier(spark, tables.pairs, batch_id, _PAIR_SCHEMA)
+    if earlier_pairs is not None:
+        new_pairs = new_pairs.join(earlier_pairs, ["Invoice", "StockCode"], "left_anti")
+    _write_batch(new_pairs.select("StockCode", "Invoice"), tables.pairs, batch_id)
+    pairs = spark.read.schema(_PAIR_SCHEMA).parquet(f"{tables.pairs}/{BATCH_COLUMN}={batch_id}")
+
+    sums = stored.groupBy("StockCode").agg(
+        F.max("Description").alias("ProductDescription"),
+        F.sum("Quantity").cast("long").alias("units"),
+        F.sum("LineRevenue").cast("decimal(38,4)").alias("revenue"),
+    )
+    orders = pairs.groupBy("StockCode").agg(F.count(F.lit(1)).cast("long").alias("orders"))
+    increments = sums.join(orders, "StockCode", "full_outer").select(
+        "StockCode",
+        "ProductDescription",
+        F.coalesce("units", F.lit(0)).cast("long").alias("units"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(38,4)").alias("revenue"),
+        F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+    )
+    _write_batch(increments, tables.products, batch_id)
+    if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+        _write_product_snapshot(spark, tables, batch_id)
+
+    new_count = int(written.get.get("n", 0))
+    counts = {r["reason"]: r["count"] for r in rule_counts if r["reason"] is not None}
+    rows = [(i + 1, s, int(counts.get(s, 0))) for i, s in enumerate(STAGES)]
+    rows.append((len(STAGES) + 1, DUPLICATE_STAGE, int(kept_rows - new_count)))
+    funnel = spark.createDataFrame(rows, "StageOrder long, Stage string, RowsRemoved long")
+    _write_batch(funnel.coalesce(1), tables.funnel, batch_id)
 
 
 def process_file_batch(files: DataFrame, batch_id: int, tables: StreamTables) -> None:
     """Decode one micro-batch of delivered files, record refused CSV files, then clean their lines."""
     lines, check = accepted_csv_lines(csv_files(files))
     _write_batch(check.where(~F.col("accepted")).select("path", "missing_columns"), tables.rejected_files, batch_id)
-    process_batch(lines.select(*RAW_COLUMNS), batch_id, tables)
+    # Lines are read twice, and decoding a file costs far more than keeping its lines.
+    lines = lines.select(*RAW_COLUMNS).persist()
+    try:
+        process_batch(lines, batch_id, tables)
+    finally:
+        lines.unpersist()
 
 
 def start_cleaning(raw_stream: DataFrame, tables: StreamTables, trigger: dict | None = None) -> StreamingQuery:
