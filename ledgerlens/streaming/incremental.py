@@ -121,6 +121,22 @@ def _new_lines(raw: DataFrame, earlier: DataFrame | None) -> DataFrame:
     return lines.dropDuplicates([*FINGERPRINT, *SALES_COLUMNS]).select(*SALES_COLUMNS)
 
 
+def _product_sums(lines: DataFrame) -> DataFrame:
+    """Description, units and revenue per product.
+
+    Summed per description first: a greatest text can't be kept in a hash
+    table, so taking it directly would sort every line.
+    """
+    texts = lines.groupBy("StockCode", "Description").agg(
+        F.sum("Quantity").alias("units"), F.sum("LineRevenue").cast("decimal(38,4)").alias("revenue")
+    )
+    return texts.groupBy("StockCode").agg(
+        F.max("Description").alias("ProductDescription"),
+        F.sum("units").cast("long").alias("units"),
+        F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
+    )
+
+
 _PAIR_SCHEMA = "StockCode string, Invoice string, batch long"
 _LINES_SCHEMA = StructType(list(SALES_SCHEMA.fields) + [StructField(BATCH_COLUMN, LongType(), True)])
 
@@ -144,13 +160,8 @@ def process_batch(raw: DataFrame, batch_id: int, tables: StreamTables) -> None:
     _write_batch(new_pairs.select("StockCode", "Invoice"), tables.pairs, batch_id)
     pairs = spark.read.schema(_PAIR_SCHEMA).parquet(f"{tables.pairs}/{BATCH_COLUMN}={batch_id}")
 
-    sums = stored.groupBy("StockCode").agg(
-        F.max("Description").alias("ProductDescription"),
-        F.sum("Quantity").cast("long").alias("units"),
-        F.sum("LineRevenue").cast("decimal(38,4)").alias("revenue"),
-    )
     orders = pairs.groupBy("StockCode").agg(F.count(F.lit(1)).cast("long").alias("orders"))
-    increments = sums.join(orders, "StockCode", "full_outer").select(
+    increments = _product_sums(stored).join(orders, "StockCode", "full_outer").select(
         "StockCode",
         "ProductDescription",
         F.coalesce("units", F.lit(0)).cast("long").alias("units"),
