@@ -59,10 +59,9 @@ def parse_timestamp(c: Column, date_format: str | None = None) -> Column:
         parsed = read_timestamp(c)
     else:
         parsed = F.to_timestamp_ntz(c, F.lit(date_format))
-    return F.when(c.isNull(), F.lit(None).cast("timestamp_ntz")).when(
-        parsed.isNull(),
-        F.raise_error(F.concat(F.lit("unparseable InvoiceDate: "), c)).cast("timestamp_ntz"),
-    ).otherwise(parsed)
+    unparseable = F.raise_error(F.concat(F.lit("unparseable InvoiceDate: "), c)).cast("timestamp_ntz")
+    # Parsing is the dearest part of cleaning a line, so the parsed value stands here only once.
+    return F.coalesce(parsed, F.when(c.isNotNull(), unparseable))
 
 
 def timestamp_text(c: Column) -> Column:

@@ -6,11 +6,12 @@ delivered files) to ``foreachBatch``.  Each batch:
 1. cleans its lines by the same rules as the batch jobs and collapses
    repeats inside the batch;
 2. drops lines already stored by earlier batches, so a repeat of an earlier
-   line is never stored twice; only a 128-bit fingerprint of each earlier line
-   is moved for that, never the line itself;
-3. writes, under the batch's own ``batch=<id>`` folder, the new lines, the
-   new (product, invoice) pairs, per-product increments and the batch's funnel
-   counts.
+   line is never stored twice.  Equal lines share an invoice, so only earlier
+   lines of invoices that the batch has lines of as well are compared, by a
+   128-bit fingerprint of each;
+3. writes, under the batch's own ``batch=<id>`` folder, its invoices' keys, the
+   new lines, the new (product, invoice) pairs, per-product increments and the
+   batch's funnel counts.
 
 Writes replace the batch's folder, and step 2 reads only earlier batches, so
 a batch that Spark replays after a failure rewrites exactly the same rows:
@@ -32,7 +33,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerlens.functions.columns import RAW_COLUMNS, SALES_COLUMNS, SALES_SCHEMA
 from ledgerlens.functions.expressions import whole_seconds
-from ledgerlens.operators.cleaning import DUPLICATE_STAGE, STAGES, TYPED_COLUMNS, kept_lines, with_reason
+from ledgerlens.operators.cleaning import (
+    DUPLICATE_STAGE,
+    STAGES,
+    TYPED_COLUMNS,
+    passes_all_rules,
+    typed_columns,
+    with_line_revenue,
+    with_reason,
+)
 from ledgerlens.sources.delimited import accepted_csv_lines
 from ledgerlens.sources.files import csv_files
 
@@ -42,6 +51,8 @@ BATCH_COLUMN = "batch"
 SNAPSHOT_EVERY = 20
 # The two 64-bit halves of a line's fingerprint.
 FINGERPRINT = ("_print_a", "_print_b")
+# A 64-bit hash that stands for an invoice number.
+INVOICE_KEY = "_invoice"
 _FUNNEL_STAGES = list(STAGES) + [DUPLICATE_STAGE]
 
 
@@ -51,6 +62,10 @@ class StreamTables:
 
     root: str
 
+    @property
+    def invoices(self) -> str:
+        return f"{self.root}/invoices"
+
     @property
     def lines(self) -> str:
         return f"{self.root}/lines"
@@ -110,15 +125,46 @@ def _fingerprint() -> list[Column]:
     return [first.alias(FINGERPRINT[0]), second.alias(FINGERPRINT[1])]
 
 
+def _invoice_key() -> Column:
+    return F.xxhash64(F.col("Invoice").cast("string")).alias(INVOICE_KEY)
+
+
+def _returning_invoices(raw: DataFrame, batch_id: int, tables: StreamTables) -> DataFrame | None:
+    """Keys of the batch's invoices that earlier batches had lines of; none in the first batch.
+
+    An invoice's lines mostly arrive together, so these are few however much is stored.
+    """
+    spark = raw.sparkSession
+    if batch_id > 0 and not _exists(spark, f"{tables.invoices}/{BATCH_COLUMN}={batch_id - 1}/_SUCCESS"):
+        # Lines stored before such keys were kept: take theirs, once.
+        lines = _earlier(spark, tables.lines, batch_id, _LINES_SCHEMA)
+        if lines is not None:
+            _write_batch(lines.select(_invoice_key()).distinct(), tables.invoices, batch_id - 1)
+    earlier = _earlier(spark, tables.invoices, batch_id, _INVOICE_SCHEMA)
+    _write_batch(raw.select(_invoice_key()).distinct(), tables.invoices, batch_id)
+    if earlier is None:
+        return None
+    keys = spark.read.schema(_INVOICE_SCHEMA).parquet(f"{tables.invoices}/{BATCH_COLUMN}={batch_id}")
+    return keys.select(INVOICE_KEY).join(earlier, INVOICE_KEY, "left_semi")
+
+
+def _of_invoices(rows: DataFrame | None, keys: DataFrame | None) -> DataFrame | None:
+    """The rows whose invoice is among ``keys``."""
+    if rows is None or keys is None:
+        return None
+    return rows.withColumn(INVOICE_KEY, _invoice_key()).join(keys, INVOICE_KEY, "left_semi").drop(INVOICE_KEY)
+
+
 def _new_lines(raw: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """Cleaned lines of a batch, each once, without those among the ``earlier`` ones.
 
     Lines are placed by fingerprint once, which serves both comparisons.
     """
-    lines = kept_lines(raw).select("*", *_fingerprint()).repartition(*FINGERPRINT)
+    typed = raw.where(passes_all_rules(raw)).select(*typed_columns(raw))
+    lines = typed.select("*", *_fingerprint()).repartition(*FINGERPRINT)
     if earlier is not None:
         lines = lines.join(earlier.select(*_fingerprint()), list(FINGERPRINT), "left_anti")
-    return lines.dropDuplicates([*FINGERPRINT, *SALES_COLUMNS]).select(*SALES_COLUMNS)
+    return with_line_revenue(lines.dropDuplicates([*FINGERPRINT, *TYPED_COLUMNS]))
 
 
 def _product_sums(lines: DataFrame) -> DataFrame:
@@ -137,6 +183,7 @@ def _product_sums(lines: DataFrame) -> DataFrame:
     )
 
 
+_INVOICE_SCHEMA = f"{INVOICE_KEY} long, {BATCH_COLUMN} long"
 _PAIR_SCHEMA = "StockCode string, Invoice string, batch long"
 _LINES_SCHEMA = StructType(list(SALES_SCHEMA.fields) + [StructField(BATCH_COLUMN, LongType(), True)])
 
@@ -148,16 +195,24 @@ def process_batch(raw: DataFrame, batch_id: int, tables: StreamTables) -> None:
     rule_counts = with_reason(raw).groupBy("reason").count().collect()
     kept_rows = next((r["count"] for r in rule_counts if r["reason"] is None), 0)
 
-    new_lines = _new_lines(raw, _earlier(spark, tables.lines, batch_id, _LINES_SCHEMA))
+    returning = _returning_invoices(raw, batch_id, tables)
+    if returning is not None:
+        # Counted first, so that joins with them are planned for their real size.
+        returning = returning.persist()
+        returning.count()
+    earlier_lines = _of_invoices(_earlier(spark, tables.lines, batch_id, _LINES_SCHEMA), returning)
     written = Observation(f"lines-{batch_id}")
-    _write_batch(new_lines.observe(written, F.count(F.lit(1)).alias("n")), tables.lines, batch_id)
+    new_lines = _new_lines(raw, earlier_lines).observe(written, F.count(F.lit(1)).alias("n"))
+    _write_batch(new_lines, tables.lines, batch_id)
     stored = spark.read.schema(SALES_SCHEMA).parquet(f"{tables.lines}/{BATCH_COLUMN}={batch_id}")
 
     new_pairs = stored.select("Invoice", "StockCode").distinct()
-    earlier_pairs = _earlier(spark, tables.pairs, batch_id, _PAIR_SCHEMA)
+    earlier_pairs = _of_invoices(_earlier(spark, tables.pairs, batch_id, _PAIR_SCHEMA), returning)
     if earlier_pairs is not None:
         new_pairs = new_pairs.join(earlier_pairs, ["Invoice", "StockCode"], "left_anti")
     _write_batch(new_pairs.select("StockCode", "Invoice"), tables.pairs, batch_id)
+    if returning is not None:
+        returning.unpersist()
     pairs = spark.read.schema(_PAIR_SCHEMA).parquet(f"{tables.pairs}/{BATCH_COLUMN}={batch_id}")
 
     orders = pairs.groupBy("StockCode").agg(F.count(F.lit(1)).cast("long").alias("orders"))
