Streams: read only the earlier batches that hold returning invoices

Symptom: stream_clean_lines read all stored lines again in every batch to find repeats, so its cost grew with the history.
Evidence: an invoice's lines mostly arrive together, and the stored invoice keys already tell which batches hold an invoice; yet every folder was scanned. Keys of rejected lines counted as returning too.
Fix: keep keys of kept lines only, look up the batches that hold returning invoices, and read the lines of those batches alone; without any, no join is planned.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1872 -> 2031 s, shuffle 4.62 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 7.78 -> 4.00 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8631 -> 8572 s, shuffle 27.39 -> 27.24 GB, spill 0.00 -> 0.00 GB, read 50.60 -> 25.63 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1612 -> 1637 s, shuffle 4.52 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 7.44 -> 3.70 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -8,7 +8,7 @@ delivered files) to ``foreachBatch``.  Each batch:
 2. drops lines already stored by earlier batches, so a repeat of an earlier
    line is never stored twice.  Equal lines share an invoice, so only earlier
    lines of invoices that the batch has lines of as well are compared, by a
-   128-bit fingerprint of each;
+   128-bit fingerprint of each, and only batches that hold such lines are read;
 3. writes, under the batch's own ``batch=<id>`` folder, its invoices' keys, the
    new lines, the new (product, invoice) pairs, per-product increments and the
    batch's funnel counts.
@@ -101,11 +101,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame | None:
-    """Rows of batches before ``batch_id``; later folders left by a crash are ignored."""
-    if not _exists(spark, path):
+def _earlier(spark: SparkSession, path: str, batches: Column | None, schema) -> DataFrame | None:
+    """Rows of the given earlier batches; the folders of others, later ones left by a crash too, are not read."""
+    if batches is None or not _exists(spark, path):
         return None
-    return spark.read.schema(schema).parquet(path).where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
+    return spark.read.schema(schema).parquet(path).where(batches).drop(BATCH_COLUMN)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -130,22 +130,37 @@ def _invoice_key() -> Column:
 
 
 def _returning_invoices(raw: DataFrame, batch_id: int, tables: StreamTables) -> DataFrame | None:
-    """Keys of the batch's invoices that earlier batches had lines of; none in the first batch.
+    """Keys of the batch's invoices that earlier batches kept lines of, with those batches; none in the first batch.
 
     An invoice's lines mostly arrive together, so these are few however much is stored.
+    Rejected lines are never compared, so their invoices don't count.
     """
     spark = raw.sparkSession
     if batch_id > 0 and not _exists(spark, f"{tables.invoices}/{BATCH_COLUMN}={batch_id - 1}/_SUCCESS"):
         # Lines stored before such keys were kept: take theirs, once.
-        lines = _earlier(spark, tables.lines, batch_id, _LINES_SCHEMA)
+        lines = _earlier(spark, tables.lines, F.col(BATCH_COLUMN) < batch_id, _LINES_SCHEMA)
         if lines is not None:
             _write_batch(lines.select(_invoice_key()).distinct(), tables.invoices, batch_id - 1)
-    earlier = _earlier(spark, tables.invoices, batch_id, _INVOICE_SCHEMA)
-    _write_batch(raw.select(_invoice_key()).distinct(), tables.invoices, batch_id)
-    if earlier is None:
+    _write_batch(raw.where(passes_all_rules(raw)).select(_invoice_key()).distinct(), tables.invoices, batch_id)
+    if batch_id == 0:
         return None
-    keys = spark.read.schema(_INVOICE_SCHEMA).parquet(f"{tables.invoices}/{BATCH_COLUMN}={batch_id}")
-    return keys.select(INVOICE_KEY).join(earlier, INVOICE_KEY, "left_semi")
+    stored = spark.read.schema(_INVOICE_SCHEMA).parquet(tables.invoices)
+    keys = stored.where(F.col(BATCH_COLUMN) == batch_id).select(INVOICE_KEY)
+    return stored.where(F.col(BATCH_COLUMN) < batch_id).join(keys, INVOICE_KEY, "left_semi")
+
+
+def _holding(returning: DataFrame, batch_id: int, tables: StreamTables) -> Column | None:
+    """Which earlier batches hold lines of the ``returning`` invoices; none if there are no such lines.
+
+    The driver gets one number per batch at most.
+    """
+    found = [r[BATCH_COLUMN] for r in returning.select(BATCH_COLUMN).distinct().collect()]
+    if not found:
+        return None
+    if not _exists(returning.sparkSession, f"{tables.invoices}/{BATCH_COLUMN}=0"):
+        # The first keys were taken from the lines of several batches, so they don't tell which.
+        return F.col(BATCH_COLUMN) < batch_id
+    return F.col(BATCH_COLUMN).isin(found)
 
 
 def _of_invoices(rows: DataFrame | None, keys: DataFrame | None) -> DataFrame | None:
@@ -196,18 +211,19 @@ def process_batch(raw: DataFrame, batch_id: int, tables: StreamTables) -> None:
     kept_rows = next((r["count"] for r in rule_counts if r["reason"] is None), 0)
 
     returning = _returning_invoices(raw, batch_id, tables)
+    holding = None
     if returning is not None:
-        # Counted first, so that joins with them are planned for their real size.
+        # Looked at first, so that joins with them are planned for their real size.
         returning = returning.persist()
-        returning.count()
-    earlier_lines = _of_invoices(_earlier(spark, tables.lines, batch_id, _LINES_SCHEMA), returning)
+        holding = _holding(returning, batch_id, tables)
+    earlier_lines = _of_invoices(_earlier(spark, tables.lines, holding, _LINES_SCHEMA), returning)
     written = Observation(f"lines-{batch_id}")
     new_lines = _new_lines(raw, earlier_lines).observe(written, F.count(F.lit(1)).alias("n"))
     _write_batch(new_lines, tables.lines, batch_id)
     stored = spark.read.schema(SALES_SCHEMA).parquet(f"{tables.lines}/{BATCH_COLUMN}={batch_id}")
 
     new_pairs = stored.select("Invoice", "StockCode").distinct()
-    earlier_pairs = _of_invoices(_earlier(spark, tables.pairs, batch_id, _PAIR_SCHEMA), returning)
+    earlier_pairs = _of_invoices(_earlier(spark, tables.pairs, F.col(BATCH_COLUMN) < batch_id, _PAIR_SCHEMA), returning)
     if earlier_pairs is not None:
         new_pairs = new_pairs.join(earlier_pairs, ["Invoice", "StockCode"], "left_anti")
     _write_batch(new_pairs.select("StockCode", "Invoice"), tables.pairs, batch_id)
