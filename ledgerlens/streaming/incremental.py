Streams: read earlier product-invoice pairs only where an invoice returns

Symptom: stream_product_revenue read every stored (product, invoice) pair again in each batch to count an order once.
Evidence: a pair can only repeat if its invoice returns, and the batches that hold returning invoices are already known when the pairs are compared.
Fix: read the pairs of those batches alone, and compare none if no invoice returns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1861 -> 1653 s, shuffle 4.63 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 2.92 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6979 -> 6963 s, shuffle 27.42 -> 27.27 GB, spill 0.00 -> 0.00 GB, read 43.44 -> 18.46 GB, longest task 22 -> 29 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1727 -> 1543 s, shuffle 4.52 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 2.64 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -223,7 +223,7 @@ def process_batch(raw: DataFrame, batch_id: int, tables: StreamTables) -> None:
     stored = spark.read.schema(SALES_SCHEMA).parquet(f"{tables.lines}/{BATCH_COLUMN}={batch_id}")
 
     new_pairs = stored.select("Invoice", "StockCode").distinct()
-    earlier_pairs = _of_invoices(_earlier(spark, tables.pairs, F.col(BATCH_COLUMN) < batch_id, _PAIR_SCHEMA), returning)
+    earlier_pairs = _of_invoices(_earlier(spark, tables.pairs, holding, _PAIR_SCHEMA), returning)
     if earlier_pairs is not None:
         new_pairs = new_pairs.join(earlier_pairs, ["Invoice", "StockCode"], "left_anti")
     _write_batch(new_pairs.select("StockCode", "Invoice"), tables.pairs, batch_id)
