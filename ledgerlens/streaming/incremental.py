Streams: count rejected lines in the pass that takes the invoice keys

Symptom: stream_cleaning_funnel read each arriving batch three times: to count lines per rule, to take invoice keys and to store lines.
Evidence: an arriving batch is read with all its columns whatever a pass needs, and the first two passes check the same rules.
Fix: group the lines by failed rule and invoice once; write the keys of kept invoices and sum the counts as they are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1814 -> 1524 s, shuffle 4.61 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 2.92 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6963 -> 6394 s, shuffle 27.39 -> 27.24 GB, spill 0.00 -> 0.00 GB, read 43.42 -> 18.44 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1737 -> 1567 s, shuffle 4.52 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 2.64 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -129,19 +129,33 @@ def _invoice_key() -> Column:
     return F.xxhash64(F.col("Invoice").cast("string")).alias(INVOICE_KEY)
 
 
-def _returning_invoices(raw: DataFrame, batch_id: int, tables: StreamTables) -> DataFrame | None:
+def _record_invoices(raw: DataFrame, batch_id: int, tables: StreamTables) -> dict[str, int]:
+    """Write the keys of the invoices that the batch keeps lines of, and count its lines in the same pass.
+
+    Returns the lines per first failed rule, and the kept ones as ``kept``.
+    Rejected lines are never compared, so their invoices get no key.
+    """
+    kept = F.col("reason").isNull()
+    lines = with_reason(raw).select("reason", F.when(kept, _invoice_key()).alias(INVOICE_KEY))
+    groups = lines.groupBy("reason", INVOICE_KEY).agg(F.count(F.lit(1)).alias("n"))
+    counted = Observation(f"rules-{batch_id}")
+    sums = [F.sum(F.when(F.col("reason") == s, F.col("n"))).alias(s) for s in STAGES]
+    groups = groups.observe(counted, F.sum(F.when(kept, F.col("n"))).alias("kept"), *sums)
+    _write_batch(groups.where(kept).select(INVOICE_KEY), tables.invoices, batch_id)
+    counts = counted.get
+    return {name: int(counts.get(name) or 0) for name in ("kept", *STAGES)}
+
+
+def _returning_invoices(spark: SparkSession, batch_id: int, tables: StreamTables) -> DataFrame | None:
     """Keys of the batch's invoices that earlier batches kept lines of, with those batches; none in the first batch.
 
     An invoice's lines mostly arrive together, so these are few however much is stored.
-    Rejected lines are never compared, so their invoices don't count.
     """
-    spark = raw.sparkSession
     if batch_id > 0 and not _exists(spark, f"{tables.invoices}/{BATCH_COLUMN}={batch_id - 1}/_SUCCESS"):
         # Lines stored before such keys were kept: take theirs, once.
         lines = _earlier(spark, tables.lines, F.col(BATCH_COLUMN) < batch_id, _LINES_SCHEMA)
         if lines is not None:
             _write_batch(lines.select(_invoice_key()).distinct(), tables.invoices, batch_id - 1)
-    _write_batch(raw.where(passes_all_rules(raw)).select(_invoice_key()).distinct(), tables.invoices, batch_id)
     if batch_id == 0:
         return None
     stored = spark.read.schema(_INVOICE_SCHEMA).parquet(tables.invoices)
@@ -207,10 +221,9 @@ def process_batch(raw: DataFrame, batch_id: int, tables: StreamTables) -> None:
     """Clean one micro-batch of raw lines and record its new lines, pairs, increments and funnel."""
     spark = raw.sparkSession
     raw = raw.select(*RAW_COLUMNS)
-    rule_counts = with_reason(raw).groupBy("reason").count().collect()
-    kept_rows = next((r["count"] for r in rule_counts if r["reason"] is None), 0)
+    counts = _record_invoices(raw, batch_id, tables)
 
-    returning = _returning_invoices(raw, batch_id, tables)
+    returning = _returning_invoices(spark, batch_id, tables)
     holding = None
     if returning is not None:
         # Looked at first, so that joins with them are planned for their real size.
@@ -244,9 +257,8 @@ def process_batch(raw: DataFrame, batch_id: int, tables: StreamTables) -> None:
         _write_product_snapshot(spark, tables, batch_id)
 
     new_count = int(written.get.get("n", 0))
-    counts = {r["reason"]: r["count"] for r in rule_counts if r["reason"] is not None}
-    rows = [(i + 1, s, int(counts.get(s, 0))) for i, s in enumerate(STAGES)]
-    rows.append((len(STAGES) + 1, DUPLICATE_STAGE, int(kept_rows - new_count)))
+    rows = [(i + 1, s, counts[s]) for i, s in enumerate(STAGES)]
+    rows.append((len(STAGES) + 1, DUPLICATE_STAGE, counts["kept"] - new_count))
     funnel = spark.createDataFrame(rows, "StageOrder long, Stage string, RowsRemoved long")
     _write_batch(funnel.coalesce(1), tables.funnel, batch_id)
 
